@@ -41,13 +41,16 @@ def _overwrite_partitions(df: DataFrame, *cols: str):
     )
 
 
-def write_raw(docs: DataFrame, root: str) -> None:
+def write_raw(docs: DataFrame, root: str, replace: bool = True) -> None:
     """Write raw documents (the columns of ``RAW_TABLE``) as line-delimited JSON, one
-    folder per batch day; days present in ``docs`` are replaced, others untouched."""
+    folder per batch day. With ``replace`` the days present in ``docs`` are replaced and
+    others untouched; without it the documents are added as new files (a landing)."""
     cols = [f.name for f in RAW_FIELDS.fields]
+    writer = _overwrite_partitions(docs.select(*cols, "batch_day"), "batch_day")
+    if not replace:
+        writer = writer.mode("append")
     (
-        _overwrite_partitions(docs.select(*cols, "batch_day"), "batch_day")
-        .option("timestampFormat", JSON_TIMESTAMP_FORMAT)
+        writer.option("timestampFormat", JSON_TIMESTAMP_FORMAT)
         .option("ignoreNullFields", "false")
         .json(root)
     )
