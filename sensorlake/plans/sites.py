@@ -31,7 +31,10 @@ def nearest_points(positions: DataFrame, points: DataFrame) -> DataFrame:
     # One candidate per exact point position: the smallest site id there.
     pts = points.groupBy(F.col("lat").alias("p_lat"), F.col("lon").alias("p_lon")).agg(F.min("site_id").alias("site_id"))
     pts = with_unit_vector(pts, "p_lat", "p_lon", prefix="p_")
-    todo = with_unit_vector(positions.select("lat", "lon").distinct(), prefix="q_")
+    shared_root(positions.sparkSession)
+    # Unsettled positions and each level's answers are checkpointed: a level reads only
+    # the positions the finer levels could not settle, without recomputing them.
+    todo = with_unit_vector(positions.select("lat", "lon").distinct(), prefix="q_").checkpoint()
     settled = []
     for i, side in enumerate(NEAREST_LEVELS):
         cells = pts.select("*", *[F.floor(F.col(f"p_{a}") / side).cast("long").alias(f"c{a}") for a in "xyz"])
@@ -47,10 +50,13 @@ def nearest_points(positions: DataFrame, points: DataFrame) -> DataFrame:
             F.min(F.struct(dist.alias("distance_km"), F.col("site_id"), chord.alias("chord"))).alias("b")
         )
         last = i == len(NEAREST_LEVELS) - 1
-        ok = best.where(F.lit(last) | (F.col("b.chord") <= side))
+        ok = best.where(F.lit(last) | (F.col("b.chord") <= side)).checkpoint()
         settled.append(ok.select("lat", "lon", F.col("b.site_id").alias("site_id"), F.col("b.distance_km").alias("distance_km")))
-        if not last:
-            todo = todo.join(ok.select("lat", "lon"), ["lat", "lon"], "left_anti")
+        if last:
+            break
+        todo = todo.join(ok.select("lat", "lon"), ["lat", "lon"], "left_anti").checkpoint()
+        if todo.isEmpty():
+            break
     out = settled[0]
     for s in settled[1:]:
         out = out.unionByName(s)

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -34,3 +35,21 @@ def shared_root(spark: SparkSession) -> str:
 def job_folder(spark: SparkSession, name: str) -> str:
     """A new folder path, unique to this call, for one job's tables."""
     return f"{shared_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+@contextmanager
+def spread_partitioned_writes(spark: SparkSession):
+    """Within the block, adaptive execution does not merge shuffle partitions.
+
+    The cost of a write partitioned into many folders (days, runs) grows with the number
+    of folders, not with bytes: merging small shuffle partitions would leave one task
+    creating every folder's file in turn. Skewed partitions are still split by the
+    ``rebalance`` hint the writers use.
+    """
+    key = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "false")
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)

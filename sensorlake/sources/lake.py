@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sensorlake.schemas import PROCESSED, RAW_TABLE, READING
+from sensorlake.session import spread_partitioned_writes
 
 # Timestamps keep microseconds and an explicit offset in the JSON text.
 JSON_TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
@@ -49,11 +50,8 @@ def write_raw(docs: DataFrame, root: str, replace: bool = True) -> None:
     writer = _overwrite_partitions(docs.select(*cols, "batch_day"), "batch_day")
     if not replace:
         writer = writer.mode("append")
-    (
-        writer.option("timestampFormat", JSON_TIMESTAMP_FORMAT)
-        .option("ignoreNullFields", "false")
-        .json(root)
-    )
+    with spread_partitioned_writes(docs.sparkSession):
+        writer.option("timestampFormat", JSON_TIMESTAMP_FORMAT).option("ignoreNullFields", "false").json(root)
 
 
 def read_raw(spark: SparkSession, root: str, days: list[str] | None = None) -> DataFrame:
@@ -71,14 +69,15 @@ def read_raw(spark: SparkSession, root: str, days: list[str] | None = None) -> D
 def land_bodies(landed: DataFrame, root: str) -> None:
     """Write each landed response body unchanged under ``batch_day=/site_id=`` folders;
     pairs present replace their previous document, others are untouched."""
-    (
-        landed.select("body", "batch_day", "site_id")
-        .repartition("batch_day", "site_id")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("batch_day", "site_id")
-        .text(root)
-    )
+    with spread_partitioned_writes(landed.sparkSession):
+        (
+            landed.select("body", "batch_day", "site_id")
+            .repartition("batch_day", "site_id")
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("batch_day", "site_id")
+            .text(root)
+        )
 
 
 def read_landed(spark: SparkSession, root: str) -> DataFrame:
@@ -94,7 +93,8 @@ def write_processed(readings: DataFrame, root: str) -> None:
     """Write cleaned readings (``batch_day``, ``run_tag`` and the reading columns) as
     ZSTD Parquet per batch day and run tag."""
     df = readings.select(*[f.name for f in READING.fields], F.col("batch_day").cast("date"), "run_tag")
-    _overwrite_partitions(df, "batch_day", "run_tag").option("compression", "zstd").parquet(root)
+    with spread_partitioned_writes(readings.sparkSession):
+        _overwrite_partitions(df, "batch_day", "run_tag").option("compression", "zstd").parquet(root)
 
 
 def read_processed(spark: SparkSession, root: str, days: list[str] | None = None) -> DataFrame:

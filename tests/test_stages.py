@@ -134,3 +134,37 @@ def test_ingest_summary(spark, data_dir, duck_views):
     assert len(pairs) == len(out)
     for site, day, n in pairs:
         assert out[(site, day)].n_responses == n
+
+
+def test_day_decisions_same_on_both_paths(spark, odd_dir, monkeypatch):
+    from sensorlake.operators import load
+
+    batch = repair_time(union_by_name([staged_readings(spark, odd_dir), drifted_readings(spark, odd_dir)]))
+    batch = batch.withColumn("batch_day", F.col("batch_day").cast("string"))
+    target = warehouse_readings(spark, odd_dir)
+    small = {tuple(r) for r in load.decide_days(batch, target).collect()}
+    monkeypatch.setattr(load, "DAY_GRAPH_DRIVER_LIMIT", -1)
+    spread = {tuple(r) for r in load.decide_days(batch, target).collect()}
+    assert small == spread
+    assert any(not accepted for _, accepted, _ in small)
+
+
+def test_decisions_follow_chains(spark):
+    from sensorlake.operators.load import decide_days
+    # Made-up rows: day B's key is held by the target under day A; A's key is held under
+    # day Z, which is not in the batch. The rejection of A must reach B; C is independent.
+    import datetime as dt
+
+    def row(day, ts, lat=1.0):
+        return (day, dt.datetime.fromisoformat(ts), lat)
+
+    batch = spark.createDataFrame(
+        [row("A", "2025-01-01 00:00:00"), row("B", "2025-01-02 00:00:00"), row("C", "2025-01-03 00:00:00")],
+        "batch_day string, ts_local timestamp_ntz, lat double",
+    ).withColumn("lon", F.lit(2.0))
+    target = spark.createDataFrame(
+        [("Z", dt.datetime(2025, 1, 1), 1.0, 2.0), ("A", dt.datetime(2025, 1, 2), 1.0, 2.0)],
+        "day_local string, ts_local timestamp_ntz, lat double, lon double",
+    )
+    got = {r.batch_day: (r.accepted, r.reason) for r in decide_days(batch, target).collect()}
+    assert got == {"A": (False, "key_conflict"), "B": (False, "key_conflict"), "C": (True, "ok")}
