@@ -32,7 +32,7 @@ from sensorlake.sources.tables import raw_documents
 # Elements of every document with their 0-based position, as DuckDB states them.
 _ELEMENTS_SQL = """
 elements AS (
-    SELECT d.doc_id, d.batch_day, d.coord, e.pos - 1 AS pos, e.elt
+    SELECT d.doc_id, d.batch_day, d.coord, (e.pos - 1)::INTEGER AS pos, e.elt
     FROM raw_documents d,
          LATERAL (SELECT unnest(d.list) AS elt, generate_subscripts(d.list, 1) AS pos) e
 )"""
