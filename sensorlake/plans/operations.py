@@ -296,3 +296,33 @@ SELECT site_id, batch_day, lat, lon, (epoch(batch_day::TIMESTAMP) - 10800)::BIGI
          || '&end=' || ((epoch(batch_day::TIMESTAMP) - 10800 + 86399)::BIGINT)::VARCHAR AS url
 FROM c
 """
+
+
+def site_load_uptime(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per enabled site and month of its schedule: scheduled days, days with a successful
+    load in the run log, and their share (the site's delivery reliability)."""
+    days = _schedule_days(sites(spark, data_dir)).select("site_id", "batch_day")
+    loaded = (
+        stage_runs(spark, data_dir)
+        .where((F.col("stage") == "load") & (F.col("state") == "success"))
+        .select("site_id", "batch_day")
+        .distinct()
+        .withColumn("ok", F.lit(1))
+    )
+    per = days.join(loaded, ["site_id", "batch_day"], "left").groupBy(
+        "site_id", F.date_format("batch_day", "yyyy-MM").alias("month")
+    ).agg(F.count(F.lit(1)).alias("n_scheduled"), F.count("ok").alias("n_loaded"))
+    return per.withColumn("uptime", F.col("n_loaded") / F.col("n_scheduled"))
+
+
+SITE_LOAD_UPTIME_SQL = f"""
+WITH c AS (
+  SELECT site_id, unnest(generate_series(greatest(active_from, DATE '{SPAN_START}'),
+                                         least(coalesce(active_to, DATE '{SPAN_END}'), DATE '{SPAN_END}'),
+                                         INTERVAL 1 DAY))::DATE AS batch_day
+  FROM sites WHERE enabled AND greatest(active_from, DATE '{SPAN_START}') <= least(coalesce(active_to, DATE '{SPAN_END}'), DATE '{SPAN_END}')),
+l AS (SELECT DISTINCT site_id, batch_day FROM stage_runs WHERE stage = 'load' AND state = 'success')
+SELECT c.site_id, strftime(c.batch_day, '%Y-%m') AS month, count(*) AS n_scheduled,
+       count(l.site_id) AS n_loaded, count(l.site_id) / count(*) AS uptime
+FROM c LEFT JOIN l USING (site_id, batch_day) GROUP BY ALL
+"""

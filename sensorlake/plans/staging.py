@@ -539,3 +539,42 @@ WHERE enabled AND (lat, lon) NOT IN (
     SELECT (lat, lon) FROM staged_readings WHERE lat IS NOT NULL AND lon IS NOT NULL
     UNION SELECT (lat, lon) FROM warehouse_readings)
 """
+
+
+def warehouse_reload_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Warehouse keys whose stored values differ from the latest processed run of that
+    key (NULLs equal), with the run that would correct them: the days to reload."""
+    latest = one_per_key(_repaired_int(spark, data_dir), prefer_greatest=["run_tag"]).where(
+        F.col("ts_local").isNotNull() & F.col("lat").isNotNull() & F.col("lon").isNotNull()
+    )
+    w = warehouse_readings(spark, data_dir).select(*KEY, "day_local", *[F.col(c).alias(f"w_{c}") for c in _VALUES])
+    joined = w.join(latest.select(*KEY, "batch_day", "run_tag", *_VALUES), KEY)
+    same = None
+    for c in _VALUES:
+        eq = F.col(f"w_{c}").eqNullSafe(F.col(c).cast(w.schema[f"w_{c}"].dataType))
+        same = eq if same is None else same & eq
+    diff = joined.where(~same)
+    n_changed = sum(
+        (~F.col(f"w_{c}").eqNullSafe(F.col(c).cast(w.schema[f"w_{c}"].dataType))).cast("int") for c in _VALUES
+    )
+    return diff.select(*KEY, "day_local", "batch_day", "run_tag", n_changed.alias("n_changed_values"))
+
+
+# Spark orders struct fields with NULL first; the same tie-break spelled out for DuckDB.
+_NULLS_FIRST_TIE_BREAK = ", ".join(
+    f"{c} IS NOT NULL, {c}"
+    for c in ["batch_day", "file_path", "day_local", "ts_local_str", "aqi", "aqi_category", *POLLUTANT_COLUMNS]
+)
+
+WAREHOUSE_RELOAD_CANDIDATES_SQL = f"""
+WITH s AS ({REPAIRED_SQL}),
+one AS (
+  SELECT ts_local, lat, lon,
+         arg_max(struct_pack(bd := batch_day, rt := run_tag, {", ".join(f"{c} := {c}" for c in _VALUES)}),
+                 (run_tag, {_NULLS_FIRST_TIE_BREAK})) AS r
+  FROM s WHERE ts_local IS NOT NULL AND lat IS NOT NULL AND lon IS NOT NULL GROUP BY ALL)
+SELECT w.ts_local, w.lat, w.lon, w.day_local, o.r.bd AS batch_day, o.r.rt AS run_tag,
+       ({" + ".join(f"(w.{c} IS DISTINCT FROM o.r.{c})::INTEGER" for c in _VALUES)}) AS n_changed_values
+FROM warehouse_readings w JOIN one o USING (ts_local, lat, lon)
+WHERE ({" OR ".join(f"w.{c} IS DISTINCT FROM o.r.{c}" for c in _VALUES)})
+"""

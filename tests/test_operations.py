@@ -96,3 +96,9 @@ def test_nearest_points_far_and_antimeridian(spark):
     assert got[(0.0, -179.95)] == 1
     assert got[(60.0, 10.0)] == 2
     assert got[(-80.0, 100.0)] == 3
+
+
+@pytest.mark.parametrize("folder", ["sf", "odd"])
+def test_site_load_uptime(spark, duck_views, data_dir, odd_dir, folder):
+    d = data_dir if folder == "sf" else odd_dir
+    assert_same(q.site_load_uptime(spark, d), duck_views(d), q.SITE_LOAD_UPTIME_SQL)

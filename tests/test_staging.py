@@ -84,3 +84,9 @@ def test_reading_versions_segments(spark, odd_dir):
     total = out.groupBy("ts_local", "lat", "lon").agg(F.sum("n_runs").alias("n"))
     assert runs.join(total, ["ts_local", "lat", "lon"]).where("count != n").count() == 0
     assert out.where("next_run IS NOT NULL AND next_run <= first_run").count() == 0
+
+
+@pytest.mark.parametrize("folder", ["sf", "odd"])
+def test_reload_candidates(spark, duck_views, data_dir, odd_dir, folder):
+    d = data_dir if folder == "sf" else odd_dir
+    assert_same(q.warehouse_reload_candidates(spark, d), duck_views(d), q.WAREHOUSE_RELOAD_CANDIDATES_SQL)
