@@ -48,7 +48,7 @@ def prepare(staged: DataFrame) -> DataFrame:
 
 def warehouse_copy(spark: SparkSession, data_dir: str, root: str) -> str:
     """A new warehouse table under ``root`` holding the current ``warehouse_readings``."""
-    table = f"ods.air_quality_{uuid.uuid4().hex[:10]}"
+    table = f"air_quality_{uuid.uuid4().hex[:10]}"
     warehouse.ensure_table(spark, table, f"{root}/warehouse")
     warehouse.copy_into(spark, table, warehouse_readings(spark, data_dir))
     return table
@@ -215,8 +215,7 @@ def compact_processed_files(spark: SparkSession, data_dir: str) -> DataFrame:
     root = job_folder(spark, "compact")
     rows = staged_readings(spark, data_dir).select(*STAGED_LAYER_COLUMNS)
     part_last = [c for c in STAGED_LAYER_COLUMNS if c != "batch_day"] + ["batch_day"]
-    table = f"lake.processed_{uuid.uuid4().hex[:10]}"
-    spark.sql("CREATE DATABASE IF NOT EXISTS lake")
+    table = f"processed_{uuid.uuid4().hex[:10]}"
     out = compact_layer(spark, rows.select(*part_last), table, f"{root}/v1")
     return out.select(*STAGED_LAYER_COLUMNS)
 

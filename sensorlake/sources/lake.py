@@ -104,3 +104,64 @@ def read_processed(spark: SparkSession, root: str, days: list[str] | None = None
     if days is not None:
         df = df.where(F.col("batch_day").isin([F.lit(d).cast("date") for d in days]))
     return df.select(*[f.name for f in PROCESSED.fields], F.col("_metadata.file_path").alias("file_path"))
+
+
+# The reference's flat layout: processed/{batch_day}/data_{run_tag}.parquet
+FLAT_RUN_FILE = r"/([0-9]{4}-[0-9]{2}-[0-9]{2})/data_([0-9]{8}T[0-9]{6})\.parquet$"
+
+
+def _footer_schemas(spark: SparkSession, root: str, glob: str) -> DataFrame:
+    """(path, schema text) of every Parquet file under ``root``, read on the executors."""
+    import pandas as pd
+
+    listing = (
+        spark.read.format("binaryFile")
+        .option("recursiveFileLookup", "true")
+        .option("pathGlobFilter", glob)
+        .load(root)
+        .select("path")
+    )
+
+    def footers(batches):
+        import pyarrow.parquet as pq
+
+        for pdf in batches:
+            out = []
+            for p in pdf["path"]:
+                local = p[len("file:"):] if p.startswith("file:") else p
+                try:
+                    s = pq.read_schema(local)
+                    out.append(",".join(f"{f.name}:{f.type}" for f in s))
+                except Exception as e:  # an unreadable file forms its own group
+                    out.append(f"unreadable:{type(e).__name__}")
+            yield pd.DataFrame({"path": pdf["path"], "schema": out})
+
+    return listing.mapInPandas(footers, "path string, schema string")
+
+
+def read_drifting_run_files(spark: SparkSession, root: str, glob: str = "*.parquet") -> DataFrame:
+    """All run files under ``root`` whatever their column sets and types, as one typed
+    relation: files are grouped by footer schema (one read per distinct schema, not per
+    file), each group is conformed to the warehouse types, and the groups are unioned by
+    name. ``batch_day`` and ``run_tag`` come from the flat layout's paths when the files do
+    not carry them. Unreadable files are left out; list them with :func:`_footer_schemas`."""
+    from sensorlake.operators.conform import conform
+
+    groups = _footer_schemas(spark, root, glob).where(~F.col("schema").startswith("unreadable:"))
+    by_schema = groups.groupBy("schema").agg(F.collect_list("path").alias("paths")).collect()
+    frames = []
+    for g in by_schema:
+        df = spark.read.parquet(*g.paths).withColumn("_path", F.col("_metadata.file_path"))
+        if "batch_day" not in df.columns:
+            df = df.withColumn("batch_day", F.regexp_extract("_path", FLAT_RUN_FILE, 1))
+        if "run_tag" not in df.columns:
+            df = df.withColumn("run_tag", F.regexp_extract("_path", FLAT_RUN_FILE, 2))
+        if "file_path" not in df.columns:
+            df = df.withColumn("file_path", F.col("_path"))
+        frames.append(conform(df, extra=("exporter",)))
+    if not frames:
+        return spark.createDataFrame([], conform(spark.createDataFrame([], "x int"), extra=("exporter",)).schema)
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f)
+    return out

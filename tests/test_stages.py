@@ -168,3 +168,37 @@ def test_decisions_follow_chains(spark):
     )
     got = {r.batch_day: (r.accepted, r.reason) for r in decide_days(batch, target).collect()}
     assert got == {"A": (False, "key_conflict"), "B": (False, "key_conflict"), "C": (True, "ok")}
+
+
+def test_read_drifting_run_files(spark, tmp_path):
+    from sensorlake.sources.lake import read_drifting_run_files
+
+    # Made-up run files in the flat layout: typed, all-text with an extra column, and one
+    # lacking columns.
+    root = str(tmp_path / "processed")
+    typed = spark.createDataFrame(
+        [("2025-09-05", "2025-09-05 01:00:00", 50.0, 30.0, 2, 12.5)],
+        "day_local string, ts_local_str string, lat double, lon double, aqi long, co_ugm3 double",
+    ).withColumn("ts_local", F.col("ts_local_str").cast("timestamp_ntz"))
+    texty = spark.createDataFrame(
+        [("2025-09-05", "2025-09-05T02:00:00", " 50.0", "30.0", "2.5", "1e2", "v2")],
+        "day_local string, ts_local string, lat string, lon string, aqi string, co_ugm3 string, exporter string",
+    )
+    sparse = spark.createDataFrame([("2025-09-05 03:00:00", 50.0, 30.0)], "ts_local_str string, lat double, lon double")
+    for name, df in (("data_20250905T050000", typed), ("data_20250906T050000", texty), ("data_20250907T050000", sparse)):
+        out = str(tmp_path / "tmp" / name)
+        df.coalesce(1).write.parquet(out)
+        import glob
+        import os
+        import shutil
+
+        part = glob.glob(os.path.join(out, "part-*.parquet"))[0]
+        os.makedirs(os.path.join(root, "2025-09-05"), exist_ok=True)
+        shutil.copy(part, os.path.join(root, "2025-09-05", f"{name}.parquet"))
+    rows = {r.run_tag: r for r in read_drifting_run_files(spark, root).collect()}
+    assert set(rows) == {"20250905T050000", "20250906T050000", "20250907T050000"}
+    assert all(r.batch_day == "2025-09-05" for r in rows.values())
+    assert rows["20250905T050000"].aqi == 2 and rows["20250905T050000"].co_ugm3 == 12.5
+    assert rows["20250906T050000"].aqi == 3 and rows["20250906T050000"].co_ugm3 == 100.0
+    assert rows["20250906T050000"].exporter == "v2" and rows["20250906T050000"].lat == 50.0
+    assert rows["20250907T050000"].ts_local is None and rows["20250907T050000"].ts_local_str == "2025-09-05 03:00:00"
