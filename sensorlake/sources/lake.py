@@ -27,7 +27,6 @@ JSON_TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 RAW_FIELDS = T.StructType([f for f in RAW_TABLE.fields if f.name != "batch_day"])
 RAW_READ_SCHEMA = T.StructType([*RAW_FIELDS.fields, T.StructField("batch_day", T.DateType())])
 
-PROCESSED_FILE_SCHEMA = READING
 PROCESSED_READ_SCHEMA = T.StructType(
     [*READING.fields, T.StructField("batch_day", T.DateType()), T.StructField("run_tag", T.StringType())]
 )

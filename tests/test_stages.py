@@ -202,3 +202,24 @@ def test_read_drifting_run_files(spark, tmp_path):
     assert rows["20250906T050000"].aqi == 3 and rows["20250906T050000"].co_ugm3 == 100.0
     assert rows["20250906T050000"].exporter == "v2" and rows["20250906T050000"].lat == 50.0
     assert rows["20250907T050000"].ts_local is None and rows["20250907T050000"].ts_local_str == "2025-09-05 03:00:00"
+
+
+def test_ingest_lands_one_document_per_pair(spark, data_dir):
+    from sensorlake.sources import lake
+    from sensorlake.sources.tables import api_responses
+
+    root = job_folder_for_test(spark)
+    summary = stages.ingest(api_responses(spark, data_dir), root)
+    landed = summary.where(F.col("landed_response_id").isNotNull())
+    docs = lake.read_landed(spark, root)
+    assert docs.count() == landed.count()
+    assert docs.where(F.col("coord").isNull()).count() == 0
+    sizes = {(r.site_id, r.batch_day): r.n for r in docs.select("site_id", "batch_day", F.size("list").alias("n")).collect()}
+    for r in landed.collect():
+        assert sizes[(r.site_id, r.batch_day)] == r.n_elements
+
+
+def job_folder_for_test(spark):
+    from sensorlake.session import job_folder
+
+    return job_folder(spark, "ingest-test")
