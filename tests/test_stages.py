@@ -223,3 +223,26 @@ def job_folder_for_test(spark):
     from sensorlake.session import job_folder
 
     return job_folder(spark, "ingest-test")
+
+
+def test_daily_batch_run_follows_rules(spark, data_dir):
+    from sensorlake.operators.clean import clean_documents
+
+    day = "2025-10-26"
+    docs = raw_documents(spark, data_dir).where(F.col("batch_day") == F.lit(day).cast("date"))
+    batch = clean_documents(docs).select(F.col("batch_day").cast("string"), *READING_COLUMNS)
+    kept, cands, _ = expected_load(_rows(batch), _rows(warehouse_readings(spark, data_dir)), [day])
+    out = _rows(stages.daily_batch_run(spark, data_dir, day).select(*READING_COLUMNS))
+    check_result(out, kept, cands)
+
+
+def test_backfill_follows_rules(spark, data_dir):
+    from sensorlake.operators.clean import clean_documents
+    from sensorlake.plans.operations import pending_days
+
+    days = pending_days(spark, data_dir).select("batch_day").distinct()
+    docs = raw_documents(spark, data_dir).join(days, "batch_day", "left_semi")
+    batch = clean_documents(docs).select(F.col("batch_day").cast("string"), *READING_COLUMNS)
+    kept, cands, _ = expected_load(_rows(batch), _rows(warehouse_readings(spark, data_dir)))
+    out = _rows(stages.backfill(spark, data_dir).select(*READING_COLUMNS))
+    check_result(out, kept, cands)
