@@ -164,3 +164,50 @@ def read_drifting_run_files(spark: SparkSession, root: str, glob: str = "*.parqu
     for f in frames[1:]:
         out = out.unionByName(f)
     return out
+
+
+# A day in a lake path: 'batch_day=YYYY-MM-DD' folders or the flat '/YYYY-MM-DD/' layout.
+_DAY_IN_PATH = r"(?:batch_day=|/)([0-9]{4}-[0-9]{2}-[0-9]{2})(?:/|$)"
+
+
+def folder_readiness(spark: SparkSession, root: str, days: DataFrame, kind: str = "json") -> DataFrame:
+    """Whether each requested day (``days.batch_day`` as 'YYYY-MM-DD') has a readable file
+    under ``root``: (batch_day, n_files, ready, reason).
+
+    Each file is checked on the executors from its bytes: a JSON file is readable when
+    every non-blank line is one complete JSON value (what a line-delimited read needs);
+    a Parquet file when it starts and ends with the format's magic bytes (a truncated
+    or foreign file does not). An empty but valid file counts as ready: readability, not
+    content, is what the clean and load stages wait for.
+    """
+    from sensorlake.functions.parsing import is_complete_json
+
+    glob = "*.parquet" if kind == "parquet" else "*.json"
+    files = (
+        spark.read.format("binaryFile")
+        .option("recursiveFileLookup", "true")
+        .option("pathGlobFilter", glob)
+        .load(root)
+        .select("path", "length", "content")
+        .withColumn("batch_day", F.regexp_extract("path", _DAY_IN_PATH, 1))
+    )
+    if kind == "parquet":
+        magic = F.lit("PAR1").cast("binary")
+        ok = (F.col("length") >= 12) & (F.substring("content", 1, 4) == magic) & (
+            F.substring("content", -4, 4) == magic
+        )
+    else:
+        lines = F.filter(F.split(F.col("content").cast("string"), "\n"), lambda x: F.trim(x) != "")
+        ok = F.forall(lines, lambda x: is_complete_json(x))
+    per_file = files.select("batch_day", ok.alias("ok"))
+    per_day = per_file.groupBy("batch_day").agg(
+        F.count(F.lit(1)).alias("n_files"), F.max(F.col("ok").cast("int")).alias("n_ok")
+    )
+    out = days.select("batch_day").distinct().join(per_day, "batch_day", "left")
+    ready = F.coalesce(F.col("n_ok"), F.lit(0)) == 1
+    return out.select(
+        "batch_day",
+        F.coalesce("n_files", F.lit(0)).alias("n_files"),
+        ready.alias("ready"),
+        F.when(ready, "ok").when(F.col("n_files") > 0, "unreadable").otherwise("missing").alias("reason"),
+    )

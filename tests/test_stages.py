@@ -246,3 +246,38 @@ def test_backfill_follows_rules(spark, data_dir):
     kept, cands, _ = expected_load(_rows(batch), _rows(warehouse_readings(spark, data_dir)))
     out = _rows(stages.backfill(spark, data_dir).select(*READING_COLUMNS))
     check_result(out, kept, cands)
+
+
+def test_folder_readiness(spark, tmp_path):
+    import os
+
+    from sensorlake.sources.lake import folder_readiness
+
+    # Made-up lake folders: valid, truncated, empty-list and error documents; valid,
+    # empty and corrupt Parquet files; and a day with no file.
+    raw = tmp_path / "raw"
+    for day, text in (
+        ("2025-09-01", '{"coord":{"lon":1,"lat":2},"list":[]}\n'),
+        ("2025-09-02", '{"coord":{"lon":1,"lat":2},"list":[{"dt":'),
+        ("2025-09-03", '{"cod":401}\n'),
+    ):
+        os.makedirs(raw / f"batch_day={day}")
+        (raw / f"batch_day={day}" / "part-0.json").write_text(text)
+    days = spark.createDataFrame([(d,) for d in ("2025-09-01", "2025-09-02", "2025-09-03", "2025-09-04")], "batch_day string")
+    got = {r.batch_day: (r.ready, r.reason) for r in folder_readiness(spark, str(raw), days, "json").collect()}
+    assert got == {
+        "2025-09-01": (True, "ok"),
+        "2025-09-02": (False, "unreadable"),
+        "2025-09-03": (True, "ok"),
+        "2025-09-04": (False, "missing"),
+    }
+    proc = tmp_path / "processed"
+    spark.createDataFrame([(1,)], "x int").coalesce(1).write.parquet(str(proc / "2025-09-01"))
+    spark.createDataFrame([], "x int").coalesce(1).write.parquet(str(proc / "2025-09-02"))
+    os.makedirs(proc / "2025-09-03")
+    (proc / "2025-09-03" / "data_x.parquet").write_bytes(b"PAR1 truncated")
+    got = {r.batch_day: (r.ready, r.reason) for r in folder_readiness(spark, str(proc), days, "parquet").collect()}
+    assert got["2025-09-01"] == (True, "ok")
+    assert got["2025-09-03"] == (False, "unreadable")
+    assert got["2025-09-04"] == (False, "missing")
+    assert got["2025-09-02"] == (True, "ok")
