@@ -7,6 +7,8 @@ site. Exact duplicates of a position are collapsed before the join.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -84,32 +86,56 @@ FROM d GROUP BY ALL
 """
 
 
+def _cells_within(prefix: str, side: float, reach: int) -> F.Column:
+    """Array of the cells within ``reach`` cells of a point's cell along every axis."""
+    cx, cy, cz = [F.floor(F.col(f"{prefix}{a}") / side).cast("long") for a in "xyz"]
+    offsets = F.array(*[F.lit(o) for o in range(-reach, reach + 1)])
+    return F.flatten(
+        F.transform(
+            offsets,
+            lambda dx: F.flatten(
+                F.transform(
+                    offsets,
+                    lambda dy: F.transform(
+                        offsets,
+                        lambda dz: F.struct((cx + dx).alias("cx"), (cy + dy).alias("cy"), (cz + dz).alias("cz")),
+                    ),
+                )
+            ),
+        )
+    )
+
+
 def colocated_groups(points: DataFrame, radius_km: float = 2.0) -> DataFrame:
     """Connected components of sites within ``radius_km`` of each other (directly or
     through a chain): ``group_id`` is the smallest site_id of the group.
 
-    Sites at the same position are linked to that position's smallest id first; pairs
-    between positions come from a grid join on cells of side ``radius`` (as a chord), so
-    only nearby positions are compared. Labels then spread along the links (minimum
-    label propagation) until nothing changes; each round's labels are checkpointed to
-    keep the plan short. Labels only decrease, so the loop ends after at most the
-    longest chain's length in rounds.
+    Positions fall into grid cells small enough that any two points of one cell are
+    within the radius, so a cell is one group without comparing its points: each cell is
+    represented by its smallest site id. Only points of different cells within reach are
+    compared (an equi-join on cell keys), giving links between cells; labels then spread
+    over the cell graph (minimum label propagation, checkpointed per round) until nothing
+    changes. Labels only decrease, so the loop ends after at most the longest chain's
+    length in rounds. A location holding many registrations costs one cell, not pairs.
     """
     shared_root(points.sparkSession)
-    side = chord_for_km(radius_km) * (1 + 1e-9)
-    pos = points.groupBy("lat", "lon").agg(F.min("site_id").alias("pid"))
-    pos = with_unit_vector(pos, prefix="u_")
-    cells = pos.select("pid", "lat", "lon", *[F.floor(F.col(f"u_{a}") / side).cast("long").alias(f"c{a}") for a in "xyz"])
-    probes = pos.select("pid", "lat", "lon", F.explode(neighbour_cells("u_", side)).alias("cell")).select(
-        F.col("pid").alias("a"), F.col("lat").alias("a_lat"), F.col("lon").alias("a_lon"),
-        *[F.col(f"cell.c{a}").alias(f"c{a}") for a in "xyz"],
-    )
-    pairs = probes.join(cells, ["cx", "cy", "cz"]).where(F.col("a") < F.col("pid"))
+    reach_chord = chord_for_km(radius_km)
+    # A cube of this side has a diagonal just under the radius (as a chord).
+    side = reach_chord / math.sqrt(3) * (1 - 1e-9)
+    reach = math.ceil(math.sqrt(3))
+    pos = with_unit_vector(points.select("site_id", "lat", "lon"), prefix="u_")
+    pos = pos.select("*", *[F.floor(F.col(f"u_{a}") / side).cast("long").alias(f"c{a}") for a in "xyz"])
+    cell_rep = pos.groupBy("cx", "cy", "cz").agg(F.min("site_id").alias("rep"))
+    pos = pos.join(cell_rep, ["cx", "cy", "cz"]).checkpoint()
+    probes = pos.select(
+        F.col("rep").alias("a"), F.col("lat").alias("a_lat"), F.col("lon").alias("a_lon"),
+        F.explode(_cells_within("u_", side, reach)).alias("cell"),
+    ).select("a", "a_lat", "a_lon", *[F.col(f"cell.c{a}").alias(f"c{a}") for a in "xyz"])
+    pairs = probes.join(pos.select("cx", "cy", "cz", "rep", "lat", "lon"), ["cx", "cy", "cz"]).where(F.col("a") < F.col("rep"))
     near = haversine_km(F.col("a_lat"), F.col("a_lon"), F.col("lat"), F.col("lon")) <= radius_km
-    edges = pairs.where(near).select("a", F.col("pid").alias("b"))
-    edges = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct()
-    edges = edges.checkpoint()
-    labels = pos.select(F.col("pid").alias("v"), F.col("pid").alias("label")).checkpoint()
+    edges = pairs.where(near).select("a", F.col("rep").alias("b")).distinct()
+    edges = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b"))).checkpoint()
+    labels = cell_rep.select(F.col("rep").alias("v"), F.col("rep").alias("label")).checkpoint()
     while True:
         offers = edges.join(labels, edges.a == labels.v).select(F.col("b").alias("v"), F.col("label").alias("offer"))
         new = labels.join(offers.groupBy("v").agg(F.min("offer").alias("offer")), "v", "left").select(
@@ -119,10 +145,8 @@ def colocated_groups(points: DataFrame, radius_km: float = 2.0) -> DataFrame:
         labels = new
         if changed.isEmpty():
             break
-    site_labels = points.join(pos.select("lat", "lon", "pid"), ["lat", "lon"]).join(
-        labels.withColumnRenamed("v", "pid"), "pid"
-    )
-    # The label is the smallest position id of the group, which is its smallest site_id.
+    site_labels = pos.select("site_id", "rep").join(labels.withColumnRenamed("v", "rep"), "rep")
+    # The label is the smallest representative of the group, which is its smallest site_id.
     sizes = site_labels.groupBy("label").agg(F.count(F.lit(1)).alias("group_size"))
     return site_labels.join(sizes, "label").select("site_id", F.col("label").alias("group_id"), "group_size")
 

@@ -102,3 +102,19 @@ def test_nearest_points_far_and_antimeridian(spark):
 def test_site_load_uptime(spark, duck_views, data_dir, odd_dir, folder):
     d = data_dir if folder == "sf" else odd_dir
     assert_same(q.site_load_uptime(spark, d), duck_views(d), q.SITE_LOAD_UPTIME_SQL)
+
+
+def test_colocated_groups_dense_cluster(spark):
+    import random
+
+    # Made-up dense cluster: 300 sites scattered over a few km, some on the same spot,
+    # plus a sparse scatter far away.
+    rng = random.Random(11)
+    rows = []
+    for i in range(300):
+        rows.append((i + 1, round(50.0 + rng.uniform(0, 0.05), 4), round(30.0 + rng.uniform(0, 0.08), 4)))
+    rows += [(1000 + i, 50.0, 30.0) for i in range(20)]
+    rows += [(2000 + i, round(40 + rng.uniform(0, 5), 4), round(10 + rng.uniform(0, 5), 4)) for i in range(40)]
+    df = spark.createDataFrame(rows, "site_id long, lat double, lon double")
+    got = {r.site_id: (r.group_id, r.group_size) for r in geo.colocated_groups(df).collect()}
+    assert got == _brute_groups(rows, 2.0)
