@@ -105,7 +105,7 @@ def read_processed(spark: SparkSession, root: str, days: list[str] | None = None
     return df.select(*[f.name for f in PROCESSED.fields], F.col("_metadata.file_path").alias("file_path"))
 
 
-# The reference's flat layout: processed/{batch_day}/data_{run_tag}.parquet
+# Flat run-file layout: processed/{batch_day}/data_{run_tag}.parquet
 FLAT_RUN_FILE = r"/([0-9]{4}-[0-9]{2}-[0-9]{2})/data_([0-9]{8}T[0-9]{6})\.parquet$"
 
 

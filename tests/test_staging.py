@@ -60,7 +60,7 @@ def test_approx_distinct_positions_within_bound(spark, duck_views, data_dir):
         assert (est == 0) if n_pos == 0 else abs(est - n_pos) <= 0.05 * n_pos
 
 
-def test_approx_top_positions_contract(spark, duck_views, odd_dir):
+def test_approx_top_positions_bounds(spark, duck_views, odd_dir):
     got = normalise([tuple(r) for r in q.approx_top_positions(spark, odd_dir).collect()])
     con = duck_views(odd_dir)
     n = con.sql("SELECT count(*) FROM staged_readings WHERE lat IS NOT NULL").fetchall()[0][0]
