@@ -53,3 +53,31 @@ def spread_partitioned_writes(spark: SparkSession):
         yield
     finally:
         spark.conf.set(key, before)
+
+
+_SHIPPED: set[int] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in the executors' Python workers (for jobs that run
+    library functions there), once per Spark context, by adding a zip of it with
+    ``addPyFile``. On a cluster where the package is installed on every node this only
+    adds a redundant copy."""
+    import os
+    import zipfile
+
+    sc = spark.sparkContext
+    key = id(sc._jsc)
+    if key in _SHIPPED:
+        return
+    pkg_dir = os.path.dirname(os.path.abspath(__file__))
+    out_dir = tempfile.mkdtemp(prefix="sensorlake-pkg-")
+    archive = os.path.join(out_dir, "sensorlake.zip")
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as z:
+        for folder, _, files in os.walk(pkg_dir):
+            for f in files:
+                if f.endswith(".py"):
+                    full = os.path.join(folder, f)
+                    z.write(full, os.path.relpath(full, os.path.dirname(pkg_dir)))
+    sc.addPyFile(archive)
+    _SHIPPED.add(key)

@@ -72,6 +72,9 @@ def fetch(requests: DataFrame, transport: Transport, retries: int = 3, parallel_
     """Call the API for every request (``site_id``, ``batch_day``, ``url``), retrying
     failed calls up to ``retries`` times; one result row per request with the last
     status, body and error. ``parallel_calls`` sets how many tasks call at once."""
+    from sensorlake.session import ship_package
+
+    ship_package(requests.sparkSession)
     parts = parallel_calls or requests.sparkSession.sparkContext.defaultParallelism
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
