@@ -281,3 +281,50 @@ def test_folder_readiness(spark, tmp_path):
     assert got["2025-09-03"] == (False, "unreadable")
     assert got["2025-09-04"] == (False, "missing")
     assert got["2025-09-02"] == (True, "ok")
+
+
+def test_conflict_rejects_or_replaces(spark):
+    import datetime as dt
+
+    from sensorlake.operators.load import load_batch
+    from sensorlake.sources import warehouse as wh
+
+    def reading(day, ts, pm):
+        t = dt.datetime.fromisoformat(ts)
+        return (day, ts, t, 50.0, 30.0, 2, "Fair", *([1.0] * 5), pm, 1.0, 1.0)
+
+    # Made-up warehouse: day D-1 holds the key of D's first (spill) hour; D and D+1 exist.
+    target_rows = [
+        reading("2025-12-01", "2025-12-01 22:00:00", 5.0),
+        reading("2025-12-01", "2025-12-01 23:00:00", 6.0),
+        reading("2025-12-02", "2025-12-02 10:00:00", 7.0),
+        reading("2025-12-03", "2025-12-03 10:00:00", 8.0),
+    ]
+    from sensorlake.schemas import READING
+
+    batch_rows = [("2025-12-02", *reading("2025-12-01", "2025-12-01 23:00:00", 60.0)),
+                  ("2025-12-02", *reading("2025-12-02", "2025-12-02 11:00:00", 70.0))]
+    batch = spark.createDataFrame(batch_rows, "batch_day string, " + READING.simpleString()[7:-1].replace(":", " "))
+
+    def fresh(name):
+        root = job_folder_for_test(spark)
+        table = f"{name}_{abs(hash(root)) % 10**8}"
+        wh.ensure_table(spark, table, f"{root}/t")
+        wh.copy_into(spark, table, spark.createDataFrame(target_rows, READING))
+        return table
+
+    t1 = fresh("reject")
+    r1 = load_batch(spark, batch, t1)
+    assert [tuple(r) for r in r1.decisions.collect()] == [("2025-12-02", False, "key_conflict")]
+    assert sorted(r.pm25_ugm3 for r in wh.read_table(spark, t1).collect()) == [5.0, 6.0, 7.0, 8.0]
+
+    t2 = fresh("replace")
+    r2 = load_batch(spark, batch, t2, on_conflict="replace")
+    assert [tuple(r) for r in r2.decisions.collect()] == [("2025-12-02", True, "ok")]
+    got = {(r.day_local, r.ts_local_str): r.pm25_ugm3 for r in wh.read_table(spark, t2).collect()}
+    assert got == {
+        ("2025-12-01", "2025-12-01 22:00:00"): 5.0,
+        ("2025-12-01", "2025-12-01 23:00:00"): 60.0,
+        ("2025-12-02", "2025-12-02 11:00:00"): 70.0,
+        ("2025-12-03", "2025-12-03 10:00:00"): 8.0,
+    }
