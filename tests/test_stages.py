@@ -328,3 +328,18 @@ def test_conflict_rejects_or_replaces(spark):
         ("2025-12-02", "2025-12-02 11:00:00"): 70.0,
         ("2025-12-03", "2025-12-03 10:00:00"): 8.0,
     }
+
+
+def test_upsert_matches_merge_rule(spark, odd_dir):
+    from sensorlake.operators.conform import conform
+    from sensorlake.operators.dedup import one_per_key
+
+    s = repair_time(conform(staged_readings(spark, odd_dir)))
+    latest = one_per_key(s, prefer_greatest=["run_tag"]).where(
+        F.col("ts_local").isNotNull() & F.col("lat").isNotNull() & F.col("lon").isNotNull()
+    )
+    source = {tuple(r[i] for i in KEY_IDX): tuple(r) for r in _rows(latest.select(*READING_COLUMNS))}
+    target = _rows(warehouse_readings(spark, odd_dir))
+    expected = [r for r in target if tuple(r[i] for i in KEY_IDX) not in source] + list(source.values())
+    out = _rows(stages.upsert_readings(spark, odd_dir).select(*READING_COLUMNS))
+    assert normalise(out) == normalise(expected)
