@@ -343,3 +343,23 @@ def test_upsert_matches_merge_rule(spark, odd_dir):
     expected = [r for r in target if tuple(r[i] for i in KEY_IDX) not in source] + list(source.values())
     out = _rows(stages.upsert_readings(spark, odd_dir).select(*READING_COLUMNS))
     assert normalise(out) == normalise(expected)
+
+
+def test_drifting_reader_skips_unreadable_files(spark, tmp_path):
+    import os
+
+    from sensorlake.sources.lake import _footer_schemas, read_drifting_run_files
+
+    # Made-up folder: one good run file and one truncated file.
+    root = tmp_path / "processed"
+    spark.createDataFrame([("2025-09-05 01:00:00", 50.0, 30.0)], "ts_local_str string, lat double, lon double").coalesce(1).write.parquet(
+        str(tmp_path / "good")
+    )
+    os.makedirs(root / "2025-09-05")
+    good = [f for f in os.listdir(tmp_path / "good") if f.endswith(".parquet")][0]
+    (root / "2025-09-05" / "data_20250905T050000.parquet").write_bytes((tmp_path / "good" / good).read_bytes())
+    (root / "2025-09-05" / "data_20250906T050000.parquet").write_bytes(b"PAR1 cut short")
+    kinds = {r.schema.startswith("unreadable:") for r in _footer_schemas(spark, str(root), "*.parquet").collect()}
+    assert kinds == {True, False}
+    rows = read_drifting_run_files(spark, str(root)).collect()
+    assert [(r.run_tag, r.lat) for r in rows] == [("20250905T050000", 50.0)]
