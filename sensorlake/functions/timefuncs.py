@@ -91,3 +91,15 @@ def local_hours_of_day(day_text: Column | str, tz: str = LOCAL_TZ) -> Column:
     start, end = zoned_window(d, tz)
     seconds = end - start + 1
     return F.when(seconds <= 23 * 3600, F.lit(23)).otherwise(F.lit(24))
+
+
+def day_window(
+    day: Column | str, tz: str = LOCAL_TZ, fixed_offset_hours: int | None = None
+) -> tuple[Column, Column]:
+    """(first, last) Unix second of a day: the true local day in ``tz`` by default, or
+    the request window that takes local midnight at a fixed UTC+offset all year (as the
+    daily requests do, ``fixed_offset_hours=3``)."""
+    if fixed_offset_hours is None:
+        return zoned_window(day, tz)
+    start = fixed_window_start(day, fixed_offset_hours)
+    return start, start + 86399

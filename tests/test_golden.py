@@ -110,3 +110,14 @@ def test_typed_drift_converts(spark):
     assert [r.aqi for r in out] == [3, 9, None]
     assert [r.no_ugm3 for r in out] == [5.0, 7.0, 1.0]
     assert all(r.nh3_ugm3 is None for r in out)
+
+
+def test_day_window_both_kinds(spark):
+    from sensorlake.functions.timefuncs import day_window
+
+    df = spark.createDataFrame([(dt.date(2025, 12, 1),), (dt.date(2025, 10, 26),)], "d date")
+    zs, ze = day_window("d")
+    fs, fe = day_window("d", fixed_offset_hours=3)
+    got = {r.d.isoformat(): tuple(r)[1:] for r in df.select("d", zs, ze, fs, fe).collect()}
+    assert got["2025-12-01"] == (1764540000, 1764626399, 1764536400, 1764622799)
+    assert got["2025-10-26"] == (1761426000, 1761515999, 1761426000, 1761512399)
