@@ -45,3 +45,15 @@ def components(edges: DataFrame) -> DataFrame:
         found = steps.pop().join(later, "into", "left")
         found = found.select("node", F.coalesce("component", "into").alias("component"))
     return found
+
+
+def joined(found: DataFrame, edges: DataFrame) -> DataFrame:
+    """``(node, component)`` after more edges ``(a, b)`` have been added to a graph."""
+    ends = edges.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+    found = found.union(ends.join(found, "node", "left_anti").select("node", F.col("node").alias("component")))
+    found = stored(found)
+    a, b = (found.select(F.col("node").alias(x), F.col("component").alias(f"{x}_in")) for x in "ab")
+    edges = edges.join(a, "a").join(b, "b").select(F.col("a_in").alias("a"), F.col("b_in").alias("b"))
+    merged = components(edges).select(F.col("node").alias("component"), F.col("component").alias("into"))
+    found = found.join(merged, "component", "left")
+    return stored(found.select("node", F.coalesce("into", "component").alias("component")))

@@ -11,21 +11,24 @@ what separate tables need.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import partial, reduce
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sensorlake.llm.graph import components
+from sensorlake.llm.graph import joined
 from sensorlake.llm.tables import stored, row_key
 from sensorlake.llm.text import mix, shingle_sets, slices
 from sensorlake.session import ship_package
 
-HUBS = 8
+HUBS = 16
 """Growth of the number of members that are compared with all others, by round."""
 
+PARITY = 8
+"""Numbers of 64 bits that tell, for each of as many bins, if it holds an odd number of shingles."""
+
 
 def _signatures(batches: Iterator[pa.RecordBatch], size: int, bands: int, rows: int) -> Iterator[pa.RecordBatch]:
     """Each text's set as a number, its size, and its two collections of band keys."""
@@ -42,16 +45,17 @@ def _signatures(batches: Iterator[pa.RecordBatch], size: int, bands: int, rows:
             for i, seed in enumerate(seeds):
                 lowest = np.minimum.reduceat((shingles ^ seed) * (seed | np.uint64(1)), starts)
                 keys[filled, i // rows] = mix(keys[filled, i // rows] + lowest)
-        halves = [
+        bins = np.repeat(np.arange(len(counts)), counts) * (64 * PARITY) + (shingles % np.uint64(64 * PARITY)).astype(np.int64)
+        odd = np.packbits(np.bincount(bins, minlength=len(counts) * 64 * PARITY) & 1).view(np.int64).reshape(-1, PARITY)
+        lists = [
             pa.ListArray.from_arrays(
-                pa.array(np.arange(0, keys.shape[0] * bands + 1, bands, dtype=np.int32)),
-                pa.array(np.ascontiguousarray(half).view(np.int64).ravel()),
+                pa.array(np.arange(0, x.size + 1, x.shape[1], dtype=np.int32)), pa.array(np.ascontiguousarray(x).view(np.int64).ravel())
             )
-            for half in (keys[:, :bands], keys[:, bands:])
+            for x in (keys[:, :bands], keys[:, bands:], odd)
         ]
         yield pa.record_batch(
-            [batch.column("id"), batch.column("doc"), pa.array(whole.view(np.int64), mask=counts == 0), pa.array(counts), *halves],
-            ["id", "doc", "node", "n_shingles", "left", "right"],
+            [batch.column("id"), batch.column("doc"), pa.array(whole.view(np.int64), mask=counts == 0), pa.array(counts), *lists],
+            ["id", "doc", "node", "n_shingles", "left", "right", "odd"],
         )
 
 
@@ -76,11 +80,17 @@ def _links(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.Recor
         yield pa.record_batch([batch.column("a"), batch.column("b")], ["a", "b"]).filter(pa.array(keep))
 
 
-def _candidates(live: DataFrame, above: float, upto: float) -> DataFrame:
-    """Pairs of a hub, a member whose place lies within the bounds, with later members."""
+def _candidates(live: DataFrame, above: float, upto: float, percent: int) -> DataFrame:
+    """Pairs of a hub, a member whose place lies within the bounds, with later members.
+
+    Bins whose parity differs are at most as many as the shingles that only one of the two
+    sets has. Pairs with too many of them can't be similar enough, and are left out.
+    """
     hub = live.where((F.col("place") > above) & (F.col("place") <= upto))
-    hub = hub.select("key", *(F.col(c).alias(f"hub_{c}") for c in ("node", "place", "component")))
-    pairs = live.join(hub, "key").where("place > hub_place and component <> hub_component")
+    hub = hub.select("key", *(F.col(c).alias(f"hub_{c}") for c in ("node", "place", "component", "n_shingles", "odd")))
+    differ = " + ".join(f"bit_count(odd[{i}] ^ hub_odd[{i}])" for i in range(PARITY))
+    near = f"({differ}) * {100 + percent} <= (n_shingles + hub_n_shingles) * {100 - percent}"
+    pairs = live.join(hub, "key").where(f"place > hub_place and component <> hub_component and {near}")
     return pairs.select(F.least("node", "hub_node").alias("a"), F.greatest("node", "hub_node").alias("b")).distinct()
 
 
@@ -122,11 +132,11 @@ def near_duplicates(
     signed = stored(
         texts.mapInArrow(
             partial(_signatures, size=shingle_words, bands=bands, rows=rows),
-            "id long, doc long, node long, n_shingles long, left array<long>, right array<long>",
+            "id long, doc long, node long, n_shingles long, left array<long>, right array<long>, odd array<long>",
         )
     )
     nodes = signed.where("node is not null").groupBy("node").agg(
-        F.min("doc").alias("doc"), F.min("left").alias("left"), F.min("right").alias("right")
+        F.min("doc").alias("doc"), *(F.min(c).alias(c) for c in ("n_shingles", "left", "right", "odd"))
     )
     found = _linked(texts, nodes, shingle_words, percent)
     rows_ = signed.select("id", "doc", "node", "n_shingles").join(found, "node", "left")
@@ -153,26 +163,28 @@ def _linked(texts: DataFrame, nodes: DataFrame, size: int, percent: int) -> Data
     members = members.withColumn("turn", F.xxhash64("node") / F.lit(2.0**64))
     keys = members.groupBy("key").agg(F.count("*").alias("n"), F.min("turn").alias("first")).where("n > 1")
     live = members.join(keys, "key").withColumn("place", (F.col("turn") - F.col("first")) * F.col("n"))
-    live = stored(live.select("key", "node", "n", "place", F.col("node").alias("component")))
+    live = live.join(nodes.select("node", "n_shingles", "odd"), "node")
+    kept = ["key", "node", "n", "place", "n_shingles", "odd", "component"]
+    live = stored(live.withColumn("component", F.col("node")).select(kept))
 
     needed = nodes.select("node", "doc").join(live.select("node").distinct(), "node")
     sets = texts.select("doc", "text").join(needed.hint("shuffle_hash"), "doc").select("node", "text")
     sets = stored(sets.mapInArrow(partial(_sets, size=size), "node long, shingles binary"))
     a, b = (sets.select(F.col("node").alias(x), F.col("shingles").alias(f"{x}_shingles")) for x in "ab")
 
-    above, upto, links = -1.0, 0.0, []
+    above, upto = -1.0, 0.0
+    found = live.select("node", "component").limit(0)
     while not live.isEmpty():
-        pairs = _candidates(live, above, upto).join(a, "a").join(b, "b")
-        new = stored(pairs.mapInArrow(partial(_links, percent=percent), "a long, b long"))
-        if not links or not new.isEmpty():
-            links.append(new)
-            found = stored(components(reduce(DataFrame.union, links)))
+        pairs = _candidates(live, above, upto, percent).join(a, "a").join(b, "b")
+        links = stored(pairs.mapInArrow(partial(_links, percent=percent), "a long, b long"))
+        if not links.isEmpty():
+            found = joined(found, links)
         live = live.drop("component").join(found, "node", "left")
         live = live.withColumn("component", F.coalesce("component", "node")).where(F.col("n") > upto)
         open_keys = live.groupBy("key").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x <> y")
-        live = stored(live.join(open_keys.select("key"), "key", "left_semi").select("key", "node", "n", "place", "component"))
+        live = stored(live.join(open_keys.select("key"), "key", "left_semi").select(kept))
         above, upto = upto, max(1, upto) * HUBS
-    return found if links else live.select("node", "component")
+    return found
 
 
 def drop_near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", **options: int) -> DataFrame:
