@@ -72,7 +72,7 @@ class Tables:
     def probes(self, vector: np.ndarray, target: float) -> Iterator[tuple[int, np.ndarray]]:
         """For each table, the buckets to visit, likeliest first.
 
-        The projection of a neighbour at cosine c of a query with projection x is normal
+        The projection of a neighbour at cosine c (after scaling) of a query with projection x is normal
         with mean c * x and variance 1 - c * c.
         """
         spread = NormalDist(0, max(1e-3, 1 - self.near**2) ** 0.5)
@@ -155,10 +155,9 @@ def nearest(
     if not about.n:
         return spark.createDataFrame([], "query_id long, rank int, vec_id long, score double")
     some = matrix(vectors.orderBy(F.xxhash64("id")).limit(SAMPLE).select("vector").toArrow().column(0).combine_chunks())
-    some /= np.linalg.norm(some, axis=1, keepdims=True)
-    cosines = some[::2] @ some[1::2].T
-    usual = NormalDist(float(cosines.mean()) if cosines.size else 0.0, max(1e-6, float(cosines.std()) if cosines.size else 0.0))
-    near = min(0.95, max(0.0, usual.inv_cdf(max(0.5, 1 - k / max(about.n, 2 * k)))))
+    asked, others = some[::2] / np.linalg.norm(some[::2], axis=1, keepdims=True), some[1::2] / about.top
+    near = float(np.quantile(asked @ others.T, max(0.5, 1 - k / about.n))) if len(others) else 0.0
+    near = min(0.95, max(0.0, near))
     functions = max(1, round(log2(max(2, about.n / bucket))))
     hashes = Tables(about.size, tables, functions, about.top, near)
 
