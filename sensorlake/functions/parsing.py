@@ -57,12 +57,8 @@ def text_to_local_timestamp(text: Column | str) -> Column:
 def is_complete_json(text: Column | str) -> Column:
     """True when the text is one complete JSON value (an object, array, string, number,
     true, false or null), whatever its layout; False for NULL, truncated or extra text."""
-    t = F.regexp_replace(_col(text), r"^\s+|\s+$", "")
-    first, last = F.substring(t, 1, 1), F.substring(t, -1, 1)
-    closes = (
-        ((first == "{") & (last == "}"))
-        | ((first == "[") & (last == "]"))
-        | ((first == '"') & (last == '"') & (F.length(t) >= 2))
-        | t.rlike(r"^(-?[0-9][0-9.eE+-]*|true|false|null)$")
-    )
-    return F.coalesce(F.try_parse_json(t).isNotNull() & closes, F.lit(False))
+    # The parser stops after the first value. Within an array, whatever follows the text's
+    # only value would come before the marker, or break the array.
+    marked = F.try_parse_json(F.concat(F.lit("["), _col(text), F.lit(',"~end~"]')))
+    alone = (F.try_variant_get(marked, "$[1]", "string") == "~end~") & F.try_variant_get(marked, "$[2]", "variant").isNull()
+    return F.coalesce(alone, F.lit(False))

@@ -130,7 +130,7 @@ def reading_anomalies(spark: SparkSession, data_dir: str, threshold: float = 6.0
     jump = [z(F.col(f"jump_{c}"), F.col(f"jmed_{c}"), F.col(f"jmad_{c}")) for c in POLLUTANT_COLUMNS]
     level_score = F.greatest(*[F.coalesce(s, F.lit(0.0)) for s in level])
     jump_score = F.greatest(*[F.coalesce(s, F.lit(0.0)) for s in jump])
-    worst = F.array_max(F.array(*[F.when(F.coalesce(s, F.lit(0.0)) == level_score, F.lit(c)) for s, c in zip(level, POLLUTANT_COLUMNS)]))
+    worst = F.array_max(F.array(*[F.when(s == level_score, F.lit(c)) for s, c in zip(level, POLLUTANT_COLUMNS)]))
     out = scored.select(
         *KEY,
         "day_local",

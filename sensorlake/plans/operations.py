@@ -252,9 +252,13 @@ WHERE state = 'running' AND ended_at IS NULL
 
 def decimal_text(x: Column) -> Column:
     """A double as short decimal text: whole numbers without a fraction ('30'), others in
-    the shortest form Spark prints, with exponent forms written out."""
+    the shortest form that reads back as the same double, with exponents written out."""
     plain = x.cast("string")
-    expanded = F.regexp_replace(F.regexp_replace(F.format_string("%.12f", x), "0+$", ""), r"\.$", "")
+    sign, whole_digit, rest, power = (F.regexp_extract(plain, r"^(-?)(\d)\.(\d+)E(-?\d+)$", i) for i in range(1, 5))
+    digits, power = F.concat(whole_digit, F.regexp_replace(rest, "^0$", "")), power.try_cast("int")
+    small = F.concat(sign, F.lit("0."), F.repeat(F.lit("0"), -power - 1), digits)
+    large = F.concat(sign, digits.substr(F.lit(1), power + 1), F.lit("."), digits.substr(power + 2, F.length(digits)))
+    expanded = F.when(power < 0, small).otherwise(large)
     whole = (x == F.floor(x)) & (F.abs(x) < 1e15)
     return F.when(whole, x.cast("bigint").cast("string")).when(plain.contains("E"), expanded).otherwise(plain)
 

@@ -110,32 +110,33 @@ FLAT_RUN_FILE = r"/([0-9]{4}-[0-9]{2}-[0-9]{2})/data_([0-9]{8}T[0-9]{6})\.parque
 
 
 def _footer_schemas(spark: SparkSession, root: str, glob: str) -> DataFrame:
-    """(path, schema text) of every Parquet file under ``root``, read on the executors."""
+    """(path, schema text) of every Parquet file under ``root``.
+
+    Spark reads the files, from any store it knows; only their footers reach Python.
+    """
     import pandas as pd
 
-    listing = (
-        spark.read.format("binaryFile")
-        .option("recursiveFileLookup", "true")
-        .option("pathGlobFilter", glob)
-        .load(root)
-        .select("path")
-    )
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").option("pathGlobFilter", glob).load(root)
+    size = F.hex(F.substring("content", -8, 4))
+    size = F.conv(F.concat(*(F.substring(size, i, 2) for i in (7, 5, 3, 1))), 16, 10).cast("bigint")
+    tail = F.least(size + 8, F.col("length")).cast("int")
+    footer = F.col("content").substr(F.length("content") - tail + 1, tail)
 
     def footers(batches):
+        import pyarrow as pa
         import pyarrow.parquet as pq
 
         for pdf in batches:
             out = []
-            for p in pdf["path"]:
-                local = p[len("file:"):] if p.startswith("file:") else p
+            for data in pdf["footer"]:
                 try:
-                    s = pq.read_schema(local)
+                    s = pq.read_schema(pa.BufferReader(b"PAR1" + data))
                     out.append(",".join(f"{f.name}:{f.type}" for f in s))
-                except Exception as e:  # an unreadable file forms its own group
+                except (pa.ArrowException, OSError, TypeError) as e:  # reported by the reader
                     out.append(f"unreadable:{type(e).__name__}")
             yield pd.DataFrame({"path": pdf["path"], "schema": out})
 
-    return listing.mapInPandas(footers, "path string, schema string")
+    return files.select("path", footer.alias("footer")).mapInPandas(footers, "path string, schema string")
 
 
 def read_drifting_run_files(spark: SparkSession, root: str, glob: str = "*.parquet") -> DataFrame:
@@ -143,11 +144,14 @@ def read_drifting_run_files(spark: SparkSession, root: str, glob: str = "*.parqu
     relation: files are grouped by footer schema (one read per distinct schema, not per
     file), each group is conformed to the warehouse types, and the groups are unioned by
     name. ``batch_day`` and ``run_tag`` come from the flat layout's paths when the files do
-    not carry them. Unreadable files are left out; list them with :func:`_footer_schemas`."""
+    not carry them. Files that can't be read as Parquet raise an error that names them."""
     from sensorlake.operators.conform import conform
 
-    groups = _footer_schemas(spark, root, glob).where(~F.col("schema").startswith("unreadable:"))
+    groups = _footer_schemas(spark, root, glob)
     by_schema = groups.groupBy("schema").agg(F.collect_list("path").alias("paths")).collect()
+    broken = [p for g in by_schema if g.schema.startswith("unreadable:") for p in g.paths]
+    if broken:
+        raise ValueError(f"{len(broken)} run files are not readable as Parquet: {', '.join(sorted(broken)[:10])}")
     frames = []
     for g in by_schema:
         df = spark.read.parquet(*g.paths).withColumn("_path", F.col("_metadata.file_path"))

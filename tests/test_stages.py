@@ -136,17 +136,27 @@ def test_ingest_summary(spark, data_dir, duck_views):
         assert out[(site, day)].n_responses == n
 
 
-def test_day_decisions_same_on_both_paths(spark, odd_dir, monkeypatch):
+def test_day_decisions_equal_the_rule_repeated_until_stable(spark, odd_dir):
     from sensorlake.operators import load
 
     batch = repair_time(union_by_name([staged_readings(spark, odd_dir), drifted_readings(spark, odd_dir)]))
     batch = batch.withColumn("batch_day", F.col("batch_day").cast("string"))
     target = warehouse_readings(spark, odd_dir)
-    small = {tuple(r) for r in load.decide_days(batch, target).collect()}
-    monkeypatch.setattr(load, "DAY_GRAPH_DRIVER_LIMIT", -1)
-    spread = {tuple(r) for r in load.decide_days(batch, target).collect()}
-    assert small == spread
-    assert any(not accepted for _, accepted, _ in small)
+    found = {r.batch_day: r.accepted for r in load.decide_days(batch, target).collect()}
+    held = {(r.ts_local, r.lat, r.lon): r.day_local for r in target.select("ts_local", "lat", "lon", "day_local").collect()}
+    keys = batch.select("batch_day", "ts_local", "lat", "lon").distinct().collect()
+    accepted = {r.batch_day for r in keys}
+    while True:
+        bad = {
+            r.batch_day
+            for r in keys
+            if None in r[1:] or (day := held.get(tuple(r[1:]), r.batch_day)) != r.batch_day and day not in accepted
+        }
+        if not accepted & bad:
+            break
+        accepted -= bad
+    assert found == {r.batch_day: r.batch_day in accepted for r in keys}
+    assert not all(found.values())
 
 
 def test_decisions_follow_chains(spark):
@@ -345,7 +355,7 @@ def test_upsert_matches_merge_rule(spark, odd_dir):
     assert normalise(out) == normalise(expected)
 
 
-def test_drifting_reader_skips_unreadable_files(spark, tmp_path):
+def test_drifting_reader_reports_unreadable_files(spark, tmp_path):
     import os
 
     from sensorlake.sources.lake import _footer_schemas, read_drifting_run_files
@@ -361,5 +371,7 @@ def test_drifting_reader_skips_unreadable_files(spark, tmp_path):
     (root / "2025-09-05" / "data_20250906T050000.parquet").write_bytes(b"PAR1 cut short")
     kinds = {r.schema.startswith("unreadable:") for r in _footer_schemas(spark, str(root), "*.parquet").collect()}
     assert kinds == {True, False}
-    rows = read_drifting_run_files(spark, str(root)).collect()
+    with pytest.raises(ValueError, match="data_20250906T050000"):
+        read_drifting_run_files(spark, str(root))
+    rows = read_drifting_run_files(spark, str(root), "data_20250905*.parquet").collect()
     assert [(r.run_tag, r.lat) for r in rows] == [("20250905T050000", 50.0)]
