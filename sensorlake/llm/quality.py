@@ -26,6 +26,9 @@ from sensorlake.session import ship_package
 
 TERMS = 1024
 
+SAMPLE = 4096
+"""Labelled texts that are learned from at most."""
+
 REPEATS = 8
 """Terms that all count repeated words, to give these the weight of as many others."""
 
@@ -81,7 +84,19 @@ def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch([pa.array(counts, pa.binary()), batch.column("label")], ["counts", "label"])
 
 
-def fit(labelled: DataFrame, sample: int = 4096, axes: int = 48, nearest: int = 25) -> Voters | None:
+def texts_to_learn(labels: DataFrame, docs: DataFrame, sample: int = SAMPLE) -> DataFrame:
+    """The texts of at most ``sample`` labelled documents, for ``fit``.
+
+    ``labels`` holds ``(id, label)`` and ``docs`` holds ``(id, text)``. The documents are
+    chosen by their ids alone, so that only the chosen texts leave the scan. A label
+    without a document doesn't count; rows that repeat an id are all returned.
+    """
+    known = labels.where("label in (0, 1)").join(docs.select("id").distinct(), "id", "left_semi")
+    chosen = known.orderBy(F.xxhash64("id"), "label").limit(sample)
+    return docs.join(F.broadcast(chosen), "id").select("id", "text", "label")
+
+
+def fit(labelled: DataFrame, sample: int = SAMPLE, axes: int = 48, nearest: int = 25) -> Voters | None:
     """Learn from ``(id, text, label)`` with labels 0 and 1; None if there are none.
 
     At most ``sample`` rows are used, picked by a hash of id and text. Rows without a label

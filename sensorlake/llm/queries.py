@@ -15,7 +15,7 @@ from sensorlake.llm.line_dedup import drop_repeated_lines
 from sensorlake.llm.minhash_dedup import near_duplicates
 from sensorlake.llm.mixing import mix_sources
 from sensorlake.llm.packing import pack
-from sensorlake.llm.quality import fit, score_quality
+from sensorlake.llm.quality import fit, score_quality, texts_to_learn
 from sensorlake.llm.substring_dedup import remove_repeated_passages
 from sensorlake.sources.tables import read_table
 
@@ -81,9 +81,9 @@ def held_out(id_column: str = "doc_id") -> Column:
 def quality_scores(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Add a quality score to documents, learned from the labels outside the held-out fold."""
     labels = read_table(spark, data_dir, "labels").where(~held_out())
-    texts = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    labelled = labels.join(texts, "doc_id").select(F.col("doc_id").alias("id"), "text", F.col("quality").alias("label"))
-    return score_quality(docs, fit(labelled))
+    labels = labels.select(F.col("doc_id").alias("id"), F.col("quality").alias("label"))
+    texts = read_table(spark, data_dir, "documents").select(F.col("doc_id").alias("id"), "text")
+    return score_quality(docs, fit(texts_to_learn(labels, texts)))
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,7 +16,7 @@ from sensorlake.llm.line_dedup import drop_repeated_lines
 from sensorlake.llm.minhash_dedup import drop_near_duplicates, near_duplicates
 from sensorlake.llm.mixing import mix_sources, mixed_documents
 from sensorlake.llm.packing import pack
-from sensorlake.llm.quality import fit, score_quality
+from sensorlake.llm.quality import fit, score_quality, texts_to_learn
 from sensorlake.llm.substring_dedup import remove_repeated_passages
 
 SCHEMA = "doc_id long, text string, source string, doc string, row string, id int"
@@ -210,3 +210,11 @@ def test_quality_is_right_on_texts_not_learned_from(spark, nothing):
     assert fit(labelled.limit(0)) is None
     assert score_quality(nothing, voters).count() == 0
     assert score_quality(tests, None).where("score is null").count() == len(found)
+
+
+def test_texts_to_learn_belong_to_labelled_documents(spark):
+    docs = spark.createDataFrame([(i, f"text {i}") for i in range(50)] + [(3, None), (None, "x")], "id long, text string")
+    labels = spark.createDataFrame([(i, i % 2) for i in range(20, 90)] + [(3, 1), (4, None), (None, 1)], "id long, label int")
+    found = texts_to_learn(labels, docs).collect()
+    assert sorted((r.id, r.text or "", r.label) for r in found) == sorted([(i, f"text {i}", i % 2) for i in range(20, 50)] + [(3, "text 3", 1), (3, "", 1)])
+    assert texts_to_learn(labels, docs, sample=10).count() in (10, 11)
