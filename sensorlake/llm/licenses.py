@@ -75,13 +75,19 @@ SPELLINGS = [
     ("https", "http"),
 ]
 
-_COPYRIGHT = r"^\W*(copyright|©|\(c\)|all rights reserved)(?!\w).*$"
+# (?md): lines end at \n alone.
+_COPYRIGHT = r"(?md)^[^\w\n]*(copyright|©|\(c\)|all rights reserved)(?!\w).*$"
 
 
-def canonical_lines(text: Column) -> Column:
-    """Each line in canonical form, empty where it states a copyright or has no words."""
-    lines = F.split(F.lower(F.coalesce(text, F.lit(""))), "\n", -1)
-    return F.transform(lines, lambda x: F.trim(F.regexp_replace(F.regexp_replace(x, _COPYRIGHT, ""), r"[^\p{L}\p{N}]+", " ")))
+def canonical(text: Column) -> Column:
+    """A text in canonical form, its lines empty where they state a copyright or have no words."""
+    words = F.regexp_replace(F.regexp_replace(F.lower(text), _COPYRIGHT, ""), r"[^\p{L}\p{N}\n]+", " ")
+    return F.trim(F.replace(F.replace(words, F.lit(" \n"), F.lit("\n")), F.lit("\n "), F.lit("\n")))
+
+
+def _joined(text: Column) -> Column:
+    """The lines of a canonical text as one."""
+    return F.trim(F.regexp_replace(text, r"\n+", " "))
 
 
 def _digest(words: Column) -> Column:
@@ -102,15 +108,14 @@ def scan_licenses(docs: DataFrame, id_column: str = "doc_id", text_column: str =
     """
     spark = docs.sparkSession
     known = spark.createDataFrame(KNOWN, "license string, text string")
-    joined = lambda lines: F.array_join(F.filter(lines, lambda x: x != ""), " ")
-    known = known.select("license", _digest(joined(canonical_lines(F.col("text")))).alias("digest")).dropDuplicates(["digest"])
+    known = known.select("license", _digest(_joined(canonical(F.col("text")))).alias("digest")).dropDuplicates(["digest"])
     longest = max(len(text) for _, text in KNOWN) * 2
 
-    rows = docs.select(F.col(id_column).alias("id"), row_key(id_column, text_column).alias("doc"), canonical_lines(F.col(text_column)).alias("lines"))
-    texts = rows.select("doc", F.lit(-1).alias("line"), joined("lines").alias("words")).union(
-        rows.select("doc", F.posexplode("lines").alias("line", "words"))
-    )
-    texts = texts.where((F.col("words") != "") & (F.length("words") <= longest)).withColumn("digest", _digest(F.col("words")))
+    texts = docs.select(row_key(id_column, text_column).alias("doc"), canonical(F.col(text_column)).alias("text"))
+    # The whole text comes first, as line -1.
+    texts = texts.select("doc", F.posexplode(F.concat(F.array(_joined(F.col("text"))), F.split("text", "\n", -1))).alias("line", "words"))
+    texts = texts.withColumn("line", F.col("line") - 1).where((F.col("words") != "") & (F.length("words") <= longest))
+    texts = texts.withColumn("digest", _digest(F.col("words")))
     found = texts.join(F.broadcast(known), "digest").groupBy("doc").agg(
         F.max(F.when(F.col("line") < 0, F.col("license"))).alias("whole"),
         F.array_sort(F.collect_set(F.when(F.col("line") >= 0, F.struct("line", "license")))).alias("notices"),
