@@ -103,7 +103,16 @@ def reading_anomalies(spark: SparkSession, data_dir: str, threshold: float = 6.0
     median absolute deviation, and the jump from the previous hour scored the same way.
     Readings whose worst score passes ``threshold`` are flagged as likely sensor faults or
     implausible spikes."""
-    w = warehouse_readings(spark, data_dir)
+    return anomaly_scores(warehouse_readings(spark, data_dir), threshold)
+
+
+def anomaly_scores(readings: DataFrame, threshold: float = 6.0) -> DataFrame:
+    """Scores for :func:`reading_anomalies`, on the logarithm of the concentrations.
+
+    Concentrations are skewed: high hours are common, and lie far from the median unless
+    ratios are compared. A spread below 10 % counts as 10 %, so that a steady series doesn't
+    turn small changes into faults."""
+    w = readings.select(*KEY, "day_local", *[F.log1p(c).alias(c) for c in POLLUTANT_COLUMNS])
     prev = w.select(
         *POSITION,
         F.timestamp_add("HOUR", F.lit(1), F.col("ts_local")).alias("ts_local"),
@@ -124,13 +133,14 @@ def reading_anomalies(spark: SparkSession, data_dir: str, threshold: float = 6.0
     scored = dev.join(mad, POSITION)
 
     def z(value, centre, spread):
-        return F.abs(value - centre) / F.greatest(1.4826 * spread, F.lit(1e-6))
+        return F.abs(value - centre) / F.greatest(1.4826 * spread, F.lit(0.1))
 
     level = [z(F.col(c), F.col(f"med_{c}"), F.col(f"mad_{c}")) for c in POLLUTANT_COLUMNS]
     jump = [z(F.col(f"jump_{c}"), F.col(f"jmed_{c}"), F.col(f"jmad_{c}")) for c in POLLUTANT_COLUMNS]
     level_score = F.greatest(*[F.coalesce(s, F.lit(0.0)) for s in level])
     jump_score = F.greatest(*[F.coalesce(s, F.lit(0.0)) for s in jump])
-    worst = F.array_max(F.array(*[F.when(s == level_score, F.lit(c)) for s, c in zip(level, POLLUTANT_COLUMNS)]))
+    # NULL when the reading has no value at all.
+    worst = F.array_max(F.array(*[F.when(s.isNotNull(), F.struct(s.alias("z"), F.lit(c).alias("name"))) for s, c in zip(level, POLLUTANT_COLUMNS)]))["name"]
     out = scored.select(
         *KEY,
         "day_local",

@@ -176,8 +176,13 @@ def _schedule_days(site_rows: DataFrame) -> DataFrame:
 
 def pending_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Site and batch-day pairs that still need a successful load."""
-    candidates = _schedule_days(sites(spark, data_dir)).select("site_id", "batch_day")
-    loads = stage_runs(spark, data_dir).where(F.col("stage") == "load")
+    return pending_loads(sites(spark, data_dir), stage_runs(spark, data_dir))
+
+
+def pending_loads(site_rows: DataFrame, runs: DataFrame) -> DataFrame:
+    """Scheduled site and batch-day pairs without a successful load in the run log."""
+    candidates = _schedule_days(site_rows).select("site_id", "batch_day")
+    loads = runs.where(F.col("stage") == "load")
     done = loads.where(F.col("state") == "success").select("site_id", "batch_day")
     history = loads.groupBy("site_id", "batch_day").agg(
         F.max(F.struct("started_at", "run_id", "state")).getField("state").alias("last_state"),

@@ -12,6 +12,7 @@ The returned DataFrame reads back what was written.
 
 from __future__ import annotations
 
+import datetime as dt
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,20 +24,32 @@ from sensorlake.operators.clean import clean_documents, quarantine
 from sensorlake.operators.conform import conform, repair_time, union_by_name
 from sensorlake.operators.dedup import one_per_key
 from sensorlake.operators.load import LoadResult, load_batch, upsert_batch
-from sensorlake.plans.operations import pending_days
+from sensorlake.plans.operations import pending_loads
 from sensorlake.schemas import PROCESSED, RAW_TABLE, READING_COLUMNS
 from sensorlake.session import job_folder
 from sensorlake.sources import lake, warehouse
-from sensorlake.sources.tables import api_responses, drifted_readings, raw_documents, staged_readings, warehouse_readings
+from sensorlake.sources.tables import (
+    api_responses,
+    drifted_readings,
+    raw_documents,
+    sites,
+    staged_readings,
+    stage_runs,
+    warehouse_readings,
+)
 
 # --- building blocks ---------------------------------------------------------------------
 
 
 def clean(docs: DataFrame, processed_root: str, quarantine_root: str) -> DataFrame:
     """Clean raw documents into the processed layer and set aside documents without a
-    position. Returns the written processed rows as read back."""
-    quarantine(docs).write.mode("append").parquet(quarantine_root)
-    lake.write_processed(clean_documents(docs), processed_root)
+    position or readings. Returns the written processed rows as read back.
+
+    Cleaning a run again replaces what it wrote before in both places, also where it has
+    nothing to write any more."""
+    runs = docs.select("batch_day", "run_tag")
+    lake.write_runs(quarantine(docs), quarantine_root, runs)
+    lake.write_processed(clean_documents(docs), processed_root, runs)
     return lake.read_processed(docs.sparkSession, processed_root)
 
 
@@ -134,22 +147,41 @@ def backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every pending batch day (from the run log) cleaned and loaded in one job; a run-log
     row is recorded per processed site and day."""
     root = job_folder(spark, "backfill")
-    days = pending_days(spark, data_dir).select(F.col("batch_day")).distinct()
-    docs = raw_documents(spark, data_dir).join(days, "batch_day", "left_semi")
-    processed = clean(docs, f"{root}/processed", f"{root}/quarantine")
     table = warehouse_copy(spark, data_dir, root)
+    load_pending(raw_documents(spark, data_dir), sites(spark, data_dir), stage_runs(spark, data_dir), table, root)
+    return warehouse.read_table(spark, table)
+
+
+def load_pending(docs: DataFrame, site_rows: DataFrame, runs: DataFrame, table: str, root: str) -> DataFrame:
+    """Clean and load the documents of every batch day that ``runs`` leaves pending.
+
+    Returns what happened to each site and day, with the columns of the run log, as
+    written under ``root``. Added to ``runs``, it keeps the next call from repeating the
+    successful days. ``rows_out`` counts the elements of the pair's documents.
+    """
+    spark = docs.sparkSession
+    started = dt.datetime.now(dt.timezone.utc)
+    pending = pending_loads(site_rows, runs).select("batch_day", "site_id", "n_load_tries")
+    docs = docs.join(pending.select("batch_day").distinct(), "batch_day", "left_semi")
+    processed = clean(docs, f"{root}/processed", f"{root}/quarantine")
     result = load_batch(spark, prepare(processed), table)
-    processed_pairs = docs.select("site_id", F.col("batch_day").cast("string").alias("batch_day")).distinct()
-    run_log = processed_pairs.join(result.decisions, "batch_day", "left").select(
+    pairs = docs.groupBy("site_id", "batch_day").agg(F.sum(F.greatest(F.size("list"), F.lit(0))).alias("n"))
+    decisions = result.decisions.select(F.col("batch_day").cast("date").alias("batch_day"), "accepted")
+    tag = F.lit(started.strftime("%Y%m%dT%H%M%S"))
+    log = pairs.join(decisions, "batch_day", "left").join(pending, ["site_id", "batch_day"], "left").select(
+        F.xxhash64("site_id", "batch_day", tag).alias("run_id"),
         "site_id",
-        F.col("batch_day").cast("date").alias("batch_day"),
+        "batch_day",
         F.lit("load").alias("stage"),
+        (F.coalesce("n_load_tries", F.lit(0)) + 1).cast("int").alias("try_number"),
         F.when(F.col("accepted"), "success").otherwise("failed").alias("state"),
-        F.coalesce(F.col("reason"), F.lit("no_rows")).alias("reason"),
+        tag.alias("run_tag"),
+        F.lit(started).alias("started_at"),
         F.current_timestamp().alias("ended_at"),
+        F.when(F.col("accepted"), F.col("n")).otherwise(0).cast("long").alias("rows_out"),
     )
-    run_log.write.mode("append").parquet(f"{root}/run_log")
-    return warehouse.read_table(spark, result.table)
+    log.write.mode("append").parquet(f"{root}/run_log")
+    return spark.read.schema(log.schema).parquet(f"{root}/run_log")
 
 
 def _staged_day(spark: SparkSession, data_dir: str, day: str) -> DataFrame:

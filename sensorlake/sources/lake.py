@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sensorlake.schemas import PROCESSED, RAW_TABLE, READING
-from sensorlake.session import spread_partitioned_writes
+from sensorlake.session import shared_root, spread_partitioned_writes
 
 # Timestamps keep microseconds and an explicit offset in the JSON text.
 JSON_TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
@@ -88,18 +88,56 @@ def read_landed(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.schema(schema).option("multiLine", "true").json(root)
 
 
-def write_processed(readings: DataFrame, root: str) -> None:
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder is there, in any store that Spark reads."""
+    p = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark._jsc.hadoopConfiguration()).exists(p)
+
+
+# Set in the only row of a run that was repeated and has no rows any more.
+EMPTY_RUN = T.StructField("empty_run", T.BooleanType())
+
+
+def write_runs(rows: DataFrame, root: str, runs: DataFrame | None = None) -> None:
+    """Write rows as ZSTD Parquet per ``batch_day`` and ``run_tag``, replacing earlier files
+    of the same runs.
+
+    ``runs`` names all runs that were done, with or without rows. One that has files from
+    before and no rows now gets a single row marked ``empty_run`` instead, which
+    :func:`read_runs` leaves out.
+    """
+    spark = rows.sparkSession
+    rows = rows.withColumn("batch_day", F.col("batch_day").cast("date"))
+    run = [F.col("batch_day").cast("date").alias("batch_day"), F.col("run_tag")]
+    if runs is not None and path_exists(spark, root):
+        shared_root(spark)
+        before = spark.read.schema("batch_day date, run_tag string").parquet(root)
+        # Set operations match a NULL run tag with itself.
+        emptied = before.select(*run).intersect(runs.select(*run)).subtract(rows.select(*run)).checkpoint()
+        if not emptied.isEmpty():
+            with spread_partitioned_writes(spark):
+                marked = emptied.withColumn(EMPTY_RUN.name, F.lit(True))
+                _overwrite_partitions(marked, "batch_day", "run_tag").option("compression", "zstd").parquet(root)
+    with spread_partitioned_writes(spark):
+        _overwrite_partitions(rows, "batch_day", "run_tag").option("compression", "zstd").parquet(root)
+
+
+def read_runs(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:
+    """The rows that :func:`write_runs` wrote."""
+    df = spark.read.schema(T.StructType([EMPTY_RUN, *schema.fields])).parquet(root)
+    return df.where(F.col(EMPTY_RUN.name).isNull())
+
+
+def write_processed(readings: DataFrame, root: str, runs: DataFrame | None = None) -> None:
     """Write cleaned readings (``batch_day``, ``run_tag`` and the reading columns) as
-    ZSTD Parquet per batch day and run tag."""
-    df = readings.select(*[f.name for f in READING.fields], F.col("batch_day").cast("date"), "run_tag")
-    with spread_partitioned_writes(readings.sparkSession):
-        _overwrite_partitions(df, "batch_day", "run_tag").option("compression", "zstd").parquet(root)
+    ZSTD Parquet per batch day and run tag; see :func:`write_runs` for ``runs``."""
+    write_runs(readings.select(*[f.name for f in READING.fields], "batch_day", "run_tag"), root, runs)
 
 
 def read_processed(spark: SparkSession, root: str, days: list[str] | None = None) -> DataFrame:
     """All run files of the processed layer (of ``days`` if given), with ``batch_day`` and
     ``run_tag`` recovered from the folders and ``file_path`` from the file metadata."""
-    df = spark.read.schema(PROCESSED_READ_SCHEMA).parquet(root)
+    df = read_runs(spark, root, PROCESSED_READ_SCHEMA)
     if days is not None:
         df = df.where(F.col("batch_day").isin([F.lit(d).cast("date") for d in days]))
     return df.select(*[f.name for f in PROCESSED.fields], F.col("_metadata.file_path").alias("file_path"))

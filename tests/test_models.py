@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import datetime as dt
+import math
+
 from pyspark.sql import functions as F
 
 from sensorlake.plans import models
@@ -39,3 +42,26 @@ def test_clusters_and_anomalies_cover_positions(spark, data_dir):
     anomalies = models.reading_anomalies(spark, data_dir)
     assert anomalies.count() == w.count()
     assert anomalies.where(F.col("level_score") < 0).count() == 0
+
+
+def test_spikes_are_anomalies_and_ordinary_hours_are_not(spark):
+    # Made-up series for the test: a daily rhythm, one spike, one hour without values.
+    start = dt.datetime(2025, 11, 1)
+    rows = []
+    for i in range(240):
+        level = 20.0 + 10 * math.sin(i * math.pi / 12)
+        values = [level * (k + 1) for k in range(len(POLLUTANT_COLUMNS))]
+        if i == 100:
+            values[POLLUTANT_COLUMNS.index("pm10_ugm3")] *= 500
+        rows.append((start + dt.timedelta(hours=i), 50.0, 30.0, "2025-11-01", *([None] * len(values) if i == 50 else values)))
+    schema = "ts_local timestamp_ntz, lat double, lon double, day_local string, " + ", ".join(f"{c} double" for c in POLLUTANT_COLUMNS)
+    found = {r.ts_local: r for r in models.anomaly_scores(spark.createDataFrame(rows, schema)).collect()}
+    spike, after = start + dt.timedelta(hours=100), start + dt.timedelta(hours=101)
+    assert found[spike].anomaly and found[spike].worst_pollutant == "pm10_ugm3"
+    assert {t for t, r in found.items() if r.anomaly} <= {spike, after}
+    assert found[start + dt.timedelta(hours=50)].worst_pollutant is None
+
+
+def test_few_readings_are_anomalies(spark, data_dir):
+    share = models.reading_anomalies(spark, data_dir).agg(F.avg(F.col("anomaly").cast("int"))).first()[0]
+    assert share < 0.05

@@ -5,9 +5,12 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from sensorlake.operators.clean import clean_documents
-from sensorlake.operators.conform import repair_time, union_by_name
+from sensorlake.operators.conform import conform, repair_time, union_by_name
 from sensorlake.operators.dedup import one_per_key
-from sensorlake.sources import lake
+from sensorlake.operators.load import plan_new_partitions
+from sensorlake.plans import stages
+from sensorlake.session import job_folder
+from sensorlake.sources import lake, warehouse
 from sensorlake.sources.tables import drifted_readings, raw_documents, staged_readings
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "PythonUDF", "FlatMapGroupsInPandas", "MapInPandas")
@@ -38,3 +41,13 @@ def test_day_reads_prune_partitions(spark, data_dir, tmp_path):
     plan = _plan(df)
     assert "PartitionFilters: [isnotnull(batch_day" in plan and "2025-10-27" in plan
     assert df.where(F.col("batch_day") != F.lit("2025-10-27").cast("date")).count() == 0
+
+
+def test_a_day_load_reads_only_the_partitions_it_reaches(spark, data_dir):
+    table = stages.warehouse_copy(spark, data_dir, job_folder(spark, "pruned-load"))
+    batch = repair_time(conform(staged_readings(spark, data_dir).where(F.col("batch_day") == "2025-10-27")))
+    batch = batch.withColumn("batch_day", F.col("batch_day").cast("string"))
+    accepted = spark.createDataFrame([("2025-10-27",)], "batch_day string")
+    content, _ = plan_new_partitions(batch, warehouse.read_table(spark, table), accepted)
+    filters = [x for x in _plan(content).split("PartitionFilters: [")[1:] if x.startswith(("day_local", "isnotnull(day_local"))]
+    assert filters and all("2025-10-27" in x.split("]")[0] for x in filters)

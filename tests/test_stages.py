@@ -375,3 +375,45 @@ def test_drifting_reader_reports_unreadable_files(spark, tmp_path):
         read_drifting_run_files(spark, str(root))
     rows = read_drifting_run_files(spark, str(root), "data_20250905*.parquet").collect()
     assert [(r.run_tag, r.lat) for r in rows] == [("20250905T050000", 50.0)]
+
+
+def test_cleaning_a_run_again_replaces_all_it_wrote(spark, data_dir):
+    from sensorlake.session import job_folder
+    from sensorlake.sources import lake
+
+    root = job_folder(spark, "clean-again")
+    days = F.col("batch_day").isin([F.lit(d).cast("date") for d in ("2025-10-26", "2025-10-27")])
+    docs = raw_documents(spark, data_dir).where(days)
+    later = F.col("batch_day") == F.lit("2025-10-27").cast("date")
+
+    def clean(documents):
+        rows = stages.clean(documents, f"{root}/processed", f"{root}/quarantine").collect()
+        aside = lake.read_runs(spark, f"{root}/quarantine", stages.quarantine(documents).schema).collect()
+        assert sorted(r.doc_id for r in aside) == sorted(r.doc_id for r in stages.quarantine(documents).collect())
+        return rows
+
+    first = clean(docs)
+    assert {r.batch_day.isoformat() for r in first} == {"2025-10-26", "2025-10-27"}
+    # Made up for the test: the second day's documents come back without readings.
+    emptied = clean(docs.withColumn("list", F.when(~later, F.col("list"))))
+    assert len(emptied) == sum(r.batch_day.isoformat() == "2025-10-26" for r in first)
+    assert len(clean(docs)) == len(first)
+
+
+def test_backfill_log_settles_the_loaded_days(spark, data_dir):
+    from sensorlake.plans.operations import pending_loads
+    from sensorlake.session import job_folder
+    from sensorlake.sources.tables import sites, stage_runs
+
+    root = job_folder(spark, "backfill-log")
+    runs, site_rows = stage_runs(spark, data_dir), sites(spark, data_dir)
+    docs = raw_documents(spark, data_dir).where(F.month("batch_day") == 11)
+    table = stages.warehouse_copy(spark, data_dir, root)
+    log = stages.load_pending(docs, site_rows, runs, table, root)
+    assert log.schema.names == runs.schema.names
+    done = log.where("state = 'success'").select("site_id", "batch_day")
+    before = pending_loads(site_rows, runs).select("site_id", "batch_day")
+    after = pending_loads(site_rows, runs.unionByName(log)).select("site_id", "batch_day")
+    assert before.intersect(done).count() > 0
+    assert after.intersect(done).count() == 0
+    assert set(before.subtract(done).collect()) == set(after.collect())
