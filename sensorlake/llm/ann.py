@@ -4,6 +4,10 @@ Each table projects the vectors on a few random Gaussian directions and cuts eac
 into slots; the slots of a vector are its bucket. A query visits buckets in the order of
 the estimated probability that a near neighbour lies there, until these probabilities add
 up to a target. The candidates of all tables are compared exactly.
+
+Buckets are visited in rounds, each with several times as many as all before. Only vectors
+nearer than the worst one a query has so far leave a later round, so the number of partial
+results per query grows with the logarithm of the number of buckets, not with the number itself.
 """
 
 from __future__ import annotations
@@ -27,6 +31,9 @@ SAMPLE = 2048
 BLOCK = 4096
 """Vectors, and queries, that are compared in one piece at most."""
 
+GROWTH = 4
+"""Growth of the number of buckets that a query has visited, by round."""
+
 
 def usable(column: str) -> str:
     """A condition for vectors without NULL or non-finite components that aren't all zero."""
@@ -69,8 +76,8 @@ class Tables:
     def number(slots: np.ndarray) -> np.ndarray:
         return ((slots & 7) << (3 * np.arange(slots.shape[-1]))).sum(-1)
 
-    def probes(self, vector: np.ndarray, target: float) -> Iterator[tuple[int, np.ndarray]]:
-        """For each table, the buckets to visit, likeliest first.
+    def probes(self, vector: np.ndarray, target: float) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        """For each table, the buckets to visit, likeliest first, and their chances.
 
         The projection of a neighbour at cosine c (after scaling) of a query with projection x is normal
         with mean c * x and variance 1 - c * c.
@@ -86,7 +93,8 @@ class Tables:
                 chances = (chances[:, None] * inside).ravel()
                 likely = np.argsort(-chances)[: np.count_nonzero(chances > 1e-6)]
                 numbers, chances = numbers[likely], chances[likely]
-            yield table, numbers[: int(np.searchsorted(np.cumsum(chances), target)) + 1]
+            enough = int(np.searchsorted(np.cumsum(chances), target)) + 1
+            yield table, numbers[:enough], chances[:enough]
 
 
 def _index(batches: Iterator[pa.RecordBatch], tables: Tables) -> Iterator[pa.RecordBatch]:
@@ -98,13 +106,19 @@ def _index(batches: Iterator[pa.RecordBatch], tables: Tables) -> Iterator[pa.Rec
 def _visit(batches: Iterator[pa.RecordBatch], tables: Tables, target: float) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for i, vector in enumerate(matrix(batch.column("vector"))):
-            for table, buckets in tables.probes(vector, target):
-                rows = batch.take(pa.array(np.full(len(buckets), i)))
-                yield pa.record_batch([pa.array(np.full(len(buckets), table)), pa.array(buckets), *rows.columns], ["table", "bucket", *rows.schema.names])
+            places, buckets, chances = zip(*tables.probes(vector, target), strict=True)
+            order = np.argsort(-np.concatenate(chances), kind="stable")
+            turn = np.searchsorted(GROWTH ** np.arange(32), np.arange(1, len(order) + 1))
+            found = [np.repeat(places, [len(b) for b in buckets])[order], np.concatenate(buckets)[order], turn]
+            rows = batch.take(pa.array(np.full(len(order), i)))
+            yield pa.record_batch([*map(pa.array, found), *rows.columns], ["table", "bucket", "round", *rows.schema.names])
 
 
 def _compare(queries: pa.Table, vectors: pa.Table, k: int) -> pa.Table:
-    """The best ``k`` of a block of vectors for each query of a block."""
+    """The best ``k`` of a block of vectors for each query of a block.
+
+    Vectors that come after the query's ``(last_score, last_id)`` are left out.
+    """
     out: list = [[], [], []]
     if len(queries) and len(vectors):
         ids = vectors.column("id").to_numpy()
@@ -113,10 +127,14 @@ def _compare(queries: pa.Table, vectors: pa.Table, k: int) -> pa.Table:
         scores = q @ x.T
         scores[own[:, None] == ids] = -np.inf
         last = np.partition(scores, -k, axis=1)[:, -k] if k < len(ids) else np.full(len(own), -np.inf)
-        slack = 1e-9 * (1 + np.abs(np.where(np.isfinite(last), last, 0)))
-        for i in range(len(own)):
-            near = np.flatnonzero((scores[i] >= last[i] - slack[i]) & (ids != own[i]))
+        worst, worst_id = (queries.column(c).to_numpy() for c in ("last_score", "last_id"))
+        last = np.maximum(last, worst)
+        last -= 1e-9 * (1 + np.abs(np.where(np.isfinite(last), last, 0)))
+        for i in np.flatnonzero(scores.max(axis=1) >= last):
+            near = np.flatnonzero((scores[i] >= last[i]) & (ids != own[i]))
             exact = (x[near] * q[i]).sum(1)
+            better = (exact > worst[i]) | ((exact == worst[i]) & (ids[near] < worst_id[i]))
+            near, exact = near[better], exact[better]
             best = np.lexsort((ids[near], -exact))[:k]
             out[0].append(np.full(len(best), own[i]))
             out[1].append(ids[near][best])
@@ -161,22 +179,32 @@ def nearest(
     functions = max(1, round(log2(max(2, about.n / bucket))))
     hashes = Tables(about.size, tables, functions, about.top, near)
 
-    kind = "table long, bucket long, id long, vector array<double>"
+    kind = "id long, vector array<double>"
     place = ["table", "bucket"]
-    index = stored(vectors.mapInArrow(partial(_index, tables=hashes), kind))
-    visits = stored(queries.mapInArrow(partial(_visit, tables=hashes, target=target), kind))
-    sizes = index.groupBy(*place).agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("parts"))
-    asked = visits.groupBy(*place).agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("turns"))
-    sizes = stored(sizes.join(asked, place))
-    part, turn = F.pmod(F.xxhash64("id"), "parts"), F.pmod(F.xxhash64("id"), "turns")
+    index = stored(vectors.mapInArrow(partial(_index, tables=hashes), f"table long, bucket long, {kind}"))
+    visits = stored(queries.mapInArrow(partial(_visit, tables=hashes, target=target), f"table long, bucket long, round long, {kind}"))
+    blocks = lambda name: F.ceil(F.count("*") / BLOCK).cast("int").alias(name)
+    sizes = index.groupBy(*place).agg(blocks("parts"))
+    sizes = stored(visits.groupBy(*place, "round").agg(blocks("turns")).join(sizes, place))
+    found = spark.createDataFrame([], "query_id long, vec_id long, score double, rank int")
+    for step in range((sizes.agg(F.max("round")).first()[0] or 0) + 1):
+        found = stored(_round(index, visits.where(F.col("round") == step), sizes.where(F.col("round") == step), found, k))
+    return found.select("query_id", "rank", "vec_id", "score")
+
+
+def _round(index: DataFrame, visits: DataFrame, sizes: DataFrame, found: DataFrame, k: int) -> DataFrame:
+    """The best ``k`` for each query after more visits."""
+    last = found.where(F.col("rank") == k).select(F.col("query_id").alias("id"), F.col("score").alias("last_score"), F.col("vec_id").alias("last_id"))
+    visits = visits.drop("round").join(last, "id", "left").fillna({"last_score": float("-inf"), "last_id": 0})
+    place = ["table", "bucket"]
+    part, turn = (F.pmod(F.xxhash64("id"), n).cast("int").alias(name) for n, name in (("parts", "part"), ("turns", "turn")))
     every = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
-    index = index.join(sizes, place).select(*place, part.cast("int").alias("part"), every("turns").alias("turn"), "id", "vector")
-    visits = visits.join(sizes, place).select(*place, every("parts").alias("part"), turn.cast("int").alias("turn"), "id", "vector")
+    index = index.join(sizes, place).select(*place, part, every("turns").alias("turn"), "id", "vector")
+    visits = visits.join(sizes, place).select(*place, every("parts").alias("part"), turn, "id", "vector", "last_score", "last_id")
     block = [*place, "part", "turn"]
-    found = visits.groupBy(*block).cogroup(index.groupBy(*block)).applyInArrow(
+    more = visits.groupBy(*block).cogroup(index.groupBy(*block)).applyInArrow(
         lambda q, x: _compare(q, x, k), "query_id long, vec_id long, score double"
     )
-    found = found.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
+    found = found.drop("rank").union(more).groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    found = found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
-    return found.select("query_id", "rank", "vec_id", "score")
+    return found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
