@@ -28,6 +28,7 @@ from sensorlake.plans.operations import pending_loads
 from sensorlake.schemas import PROCESSED, RAW_TABLE, READING_COLUMNS
 from sensorlake.session import job_folder
 from sensorlake.sources import lake, warehouse
+from sensorlake.sources.api import Transport, as_responses, fetch
 from sensorlake.sources.tables import (
     api_responses,
     drifted_readings,
@@ -283,11 +284,11 @@ def ingest(responses: DataFrame, raw_root: str) -> DataFrame:
     best = landed.groupBy("site_id", "batch_day").agg(
         F.max(F.struct("run_tag", "attempt", "requested_at", "response_id", "n_elements", "body")).alias("b")
     )
-    chosen = best.select("site_id", "batch_day", "b.response_id", "b.n_elements", "b.body")
-    lake.land_bodies(chosen, raw_root)
+    chosen = best.select("site_id", "batch_day", "b.*")
+    lake.land_bodies(chosen.withColumnsRenamed({"response_id": "doc_id", "requested_at": "landed_at"}), raw_root)
     counts = responses.groupBy("site_id", "batch_day").agg(F.count(F.lit(1)).alias("n_responses"))
     start = fixed_window_start("batch_day")
-    return counts.join(chosen.drop("body"), ["site_id", "batch_day"], "left").select(
+    return counts.join(chosen.select("site_id", "batch_day", "response_id", "n_elements"), ["site_id", "batch_day"], "left").select(
         "site_id",
         "batch_day",
         start.alias("window_start"),
@@ -298,6 +299,18 @@ def ingest(responses: DataFrame, raw_root: str) -> DataFrame:
     )
 
 
+def ingest_from_api(requests: DataFrame, transport: Transport, run_tag: str, raw_root: str, **options: int) -> DataFrame:
+    """Call the API for every request and land what it answers; see :func:`ingest`.
+
+    The answers are written before they land, so that no call is repeated for a later step.
+    ``options`` are those of :func:`sensorlake.sources.api.fetch`."""
+    spark = requests.sparkSession
+    path = f"{job_folder(spark, 'fetch')}/responses"
+    answers = as_responses(fetch(requests, transport, **options), run_tag)
+    answers.write.parquet(path)
+    return ingest(spark.read.schema(answers.schema).parquet(path), raw_root)
+
+
 def ingest_stage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recorded API responses landed as raw documents; one summary row per site and day
     (pairs that landed nothing have a NULL landed response)."""

@@ -9,12 +9,14 @@ a column, a plan or a log line.
 
 from __future__ import annotations
 
+import datetime as dt
 import urllib.error
 import urllib.request
 from collections.abc import Callable, Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 FETCH_RESULT = T.StructType(
@@ -26,6 +28,7 @@ FETCH_RESULT = T.StructType(
         T.StructField("body", T.StringType()),
         T.StructField("error", T.StringType()),
         T.StructField("attempts", T.IntegerType()),
+        T.StructField("requested_at", T.TimestampType()),
     ]
 )
 
@@ -71,7 +74,8 @@ def _call(transport: Transport, url: str, retries: int) -> tuple[int | None, str
 def fetch(requests: DataFrame, transport: Transport, retries: int = 3, parallel_calls: int | None = None) -> DataFrame:
     """Call the API for every request (``site_id``, ``batch_day``, ``url``), retrying
     failed calls up to ``retries`` times; one result row per request with the last
-    status, body and error. ``parallel_calls`` sets how many tasks call at once."""
+    status, body and error, and the time of the first call. ``parallel_calls`` sets how
+    many tasks call at once."""
     from sensorlake.session import ship_package
 
     ship_package(requests.sparkSession)
@@ -79,17 +83,32 @@ def fetch(requests: DataFrame, transport: Transport, retries: int = 3, parallel_
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
-            results = [_call(transport, u, retries) for u in pdf["url"]]
+            results = [(dt.datetime.now(dt.timezone.utc), *_call(transport, u, retries)) for u in pdf["url"]]
             yield pd.DataFrame(
                 {
                     "site_id": pdf["site_id"].astype("int64"),
                     "batch_day": pdf["batch_day"],
                     "url": pdf["url"],
-                    "status": pd.array([r[0] for r in results], dtype="Int32"),
-                    "body": [r[1] for r in results],
-                    "error": [r[2] for r in results],
-                    "attempts": pd.array([r[3] for r in results], dtype="Int32"),
+                    "status": pd.array([r[1] for r in results], dtype="Int32"),
+                    "body": [r[2] for r in results],
+                    "error": [r[3] for r in results],
+                    "attempts": pd.array([r[4] for r in results], dtype="Int32"),
+                    "requested_at": pd.Series([r[0] for r in results], dtype="datetime64[us, UTC]"),
                 }
             )
 
     return requests.select("site_id", "batch_day", "url").repartition(parts).mapInPandas(run, FETCH_RESULT)
+
+
+def as_responses(fetched: DataFrame, run_tag: str) -> DataFrame:
+    """The result of :func:`fetch` with the columns of recorded API responses."""
+    return fetched.select(
+        F.xxhash64("site_id", "batch_day", F.lit(run_tag)).alias("response_id"),
+        "site_id",
+        "batch_day",
+        F.lit(run_tag).alias("run_tag"),
+        "requested_at",
+        F.col("attempts").alias("attempt"),
+        "status",
+        "body",
+    )

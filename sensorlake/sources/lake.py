@@ -2,8 +2,8 @@
 
 * Raw layer: one JSON document per line, one folder per batch day
   (``batch_day=YYYY-MM-DD``). Rewriting a day replaces only that day's folder.
-* Landing of recorded bodies: each landed body unchanged, one folder per batch day and
-  site, so pretty-printed bodies stay whole and are read with ``multiLine``.
+* Landing of response bodies: Parquet rows with each body unchanged, its site, run tag and
+  arrival time, one folder per batch day.
 * Processed layer: ZSTD Parquet in ``batch_day=.../run_tag=...`` folders. A rerun with
   the same run tag replaces its folder; a new tag adds one.
 
@@ -65,27 +65,35 @@ def read_raw(spark: SparkSession, root: str, days: list[str] | None = None) -> D
     return df.select(*[f.name for f in RAW_TABLE.fields])
 
 
+LANDED = T.StructType(
+    [
+        *(RAW_TABLE[c] for c in ("doc_id", "site_id", "run_tag", "landed_at")),
+        T.StructField("body", T.StringType()),
+        T.StructField("batch_day", T.DateType()),
+    ]
+)
+
+
 def land_bodies(landed: DataFrame, root: str) -> None:
-    """Write each landed response body unchanged under ``batch_day=/site_id=`` folders;
-    pairs present replace their previous document, others are untouched."""
-    with spread_partitioned_writes(landed.sparkSession):
-        (
-            landed.select("body", "batch_day", "site_id")
-            .repartition("batch_day", "site_id")
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("batch_day", "site_id")
-            .text(root)
-        )
+    """Write landed response bodies unchanged (the columns of ``LANDED``), in a few files per
+    batch day. The sites present replace their document of that day; others keep theirs."""
+    spark = landed.sparkSession
+    rows = landed.select(*LANDED.names)
+    if path_exists(spark, root):
+        shared_root(spark)
+        before = spark.read.schema(LANDED).parquet(root).join(rows.select("batch_day").distinct(), "batch_day", "left_semi")
+        kept = before.join(rows.select("site_id", "batch_day"), ["site_id", "batch_day"], "left_anti")
+        # The files that hold the kept rows are about to be replaced.
+        rows = rows.unionByName(kept.checkpoint())
+    with spread_partitioned_writes(spark):
+        _overwrite_partitions(rows, "batch_day").option("compression", "zstd").parquet(root)
 
 
 def read_landed(spark: SparkSession, root: str) -> DataFrame:
-    """Read landed documents (one whole JSON document per file) with the declared schema."""
-    schema = T.StructType(
-        [f for f in RAW_TABLE.fields if f.name in ("coord", "list")]
-        + [T.StructField("batch_day", T.DateType()), T.StructField("site_id", T.LongType())]
-    )
-    return spark.read.schema(schema).option("multiLine", "true").json(root)
+    """Landed bodies as raw documents, read with the declared nested schema."""
+    parts = T.StructType([RAW_TABLE["coord"], RAW_TABLE["list"]])
+    docs = spark.read.schema(LANDED).parquet(root).withColumn("doc", F.from_json("body", parts))
+    return docs.select("*", "doc.*").select(*RAW_TABLE.names)
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:

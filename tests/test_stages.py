@@ -3,10 +3,13 @@ Python statement of the rules over the same inputs."""
 
 from __future__ import annotations
 
+import datetime as dt
+import sys
 from collections import defaultdict
 
 import pytest
 from compare import normalise
+from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
 from sensorlake.operators.conform import repair_time, union_by_name
@@ -14,6 +17,9 @@ from sensorlake.plans import stages
 from sensorlake.schemas import READING_COLUMNS
 from sensorlake.sources.tables import drifted_readings, raw_documents, staged_readings, warehouse_readings
 
+# The transport below is sent to the Python workers by value.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 KEY_IDX = (2, 3, 4)  # ts_local, lat, lon within READING_COLUMNS
 
 
@@ -229,6 +235,54 @@ def test_ingest_lands_one_document_per_pair(spark, data_dir):
         assert sizes[(r.site_id, r.batch_day)] == r.n_elements
 
 
+def test_a_landing_replaces_only_its_own_pairs(spark):
+    from sensorlake.sources import lake
+
+    # Made-up responses of two sites; the second run answers for one of them only.
+    good = '{"coord": {"lon": 1.5, "lat": 2},\n "list": [{"dt": %d, "main": {"aqi": 1}, "components": {"co": 1.0}}]}'
+    kind = "response_id long, site_id long, batch_day date, run_tag string, requested_at timestamp, attempt int, status int, body string"
+    day, at = dt.date(2025, 9, 1), dt.datetime(2025, 9, 2)
+    first = [
+        (1, 1, day, "a", at, 1, 200, good % 10),
+        (2, 1, day, "a", at, 2, 200, good % 20),
+        (3, 1, day, "b", at, 1, 500, good % 30),
+        (4, 2, day, "a", at, 1, 200, good % 40),
+    ]
+    root = job_folder_for_test(spark)
+    summary = stages.ingest(spark.createDataFrame(first, kind), root)
+    assert {r.site_id: (r.n_responses, r.landed_response_id) for r in summary.collect()} == {1: (3, 2), 2: (1, 4)}
+    later = [(5, 1, day, "c", at, 1, 200, good % 50), (6, 2, day, "c", at, 1, 200, "{")]
+    stages.ingest(spark.createDataFrame(later, kind), root)
+    docs = {r.site_id: (r.doc_id, r.run_tag, r.list[0].dt, r.coord.lat) for r in lake.read_landed(spark, root).collect()}
+    assert docs == {1: (5, "c", 50, 2.0), 2: (4, "a", 40, 2.0)}
+
+
+class MadeUpApi:
+    """Made-up endpoint: one hourly reading per site, and an error for site 3."""
+
+    def __call__(self, url):
+        site = int(url.rsplit("/", 1)[1])
+        if site == 3:
+            return 401, '{"cod": 401}'
+        reading = '{"dt": 1756684800, "main": {"aqi": 2}, "components": {"pm2_5": %d.5}}' % site
+        return 200, '{"coord": {"lon": 30, "lat": %d}, "list": [%s]}' % (site, reading)
+
+
+def test_api_answers_reach_the_warehouse(spark):
+    from sensorlake.operators.load import load_batch
+    from sensorlake.sources import lake, warehouse
+
+    requests = spark.createDataFrame([(i, dt.date(2025, 9, 1), f"made-up/{i}") for i in (1, 2, 3)], "site_id long, batch_day date, url string")
+    root = job_folder_for_test(spark)
+    landed = stages.ingest_from_api(requests, MadeUpApi(), "20250902T000000", f"{root}/raw", retries=1)
+    assert {r.site_id for r in landed.collect() if r.landed_response_id is not None} == {1, 2}
+    rows = stages.clean(lake.read_landed(spark, f"{root}/raw"), f"{root}/processed", f"{root}/quarantine")
+    warehouse.ensure_table(spark, "from_api", f"{root}/warehouse")
+    load_batch(spark, stages.prepare(rows), "from_api")
+    found = {(r.day_local, r.ts_local_str, r.lat, r.aqi, r.pm25_ugm3) for r in warehouse.read_table(spark, "from_api").collect()}
+    assert found == {("2025-09-01", "2025-09-01 03:00:00", float(i), 2, i + 0.5) for i in (1, 2)}
+
+
 def job_folder_for_test(spark):
     from sensorlake.session import job_folder
 
