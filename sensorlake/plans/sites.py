@@ -113,10 +113,11 @@ def colocated_groups(points: DataFrame, radius_km: float = 2.0) -> DataFrame:
     Positions fall into grid cells small enough that any two points of one cell are
     within the radius, so a cell is one group without comparing its points: each cell is
     represented by its smallest site id. Only points of different cells within reach are
-    compared (an equi-join on cell keys), giving links between cells; labels then spread
-    over the cell graph (minimum label propagation, checkpointed per round) until nothing
-    changes. Labels only decrease, so the loop ends after at most the longest chain's
-    length in rounds. A location holding many registrations costs one cell, not pairs.
+    compared (an equi-join on cell keys), each position once, giving links between cells.
+    Labels then spread over the cell graph (checkpointed per round) until nothing changes:
+    a cell takes the smallest label of its neighbours, then the label of the cell that its
+    label names, so that the way a label has come doubles each round along a chain. A
+    location holding many registrations costs one cell, not pairs.
     """
     shared_root(points.sparkSession)
     reach_chord = chord_for_km(radius_km)
@@ -127,11 +128,12 @@ def colocated_groups(points: DataFrame, radius_km: float = 2.0) -> DataFrame:
     pos = pos.select("*", *[F.floor(F.col(f"u_{a}") / side).cast("long").alias(f"c{a}") for a in "xyz"])
     cell_rep = pos.groupBy("cx", "cy", "cz").agg(F.min("site_id").alias("rep"))
     pos = pos.join(cell_rep, ["cx", "cy", "cz"]).checkpoint()
-    probes = pos.select(
+    places = pos.drop("site_id").distinct()
+    probes = places.select(
         F.col("rep").alias("a"), F.col("lat").alias("a_lat"), F.col("lon").alias("a_lon"),
         F.explode(_cells_within("u_", side, reach)).alias("cell"),
     ).select("a", "a_lat", "a_lon", *[F.col(f"cell.c{a}").alias(f"c{a}") for a in "xyz"])
-    pairs = probes.join(pos.select("cx", "cy", "cz", "rep", "lat", "lon"), ["cx", "cy", "cz"]).where(F.col("a") < F.col("rep"))
+    pairs = probes.join(places.select("cx", "cy", "cz", "rep", "lat", "lon"), ["cx", "cy", "cz"]).where(F.col("a") < F.col("rep"))
     near = haversine_km(F.col("a_lat"), F.col("a_lon"), F.col("lat"), F.col("lon")) <= radius_km
     edges = pairs.where(near).select("a", F.col("rep").alias("b")).distinct()
     edges = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b"))).checkpoint()
@@ -141,6 +143,8 @@ def colocated_groups(points: DataFrame, radius_km: float = 2.0) -> DataFrame:
         new = labels.join(offers.groupBy("v").agg(F.min("offer").alias("offer")), "v", "left").select(
             "v", F.least("label", F.coalesce("offer", "label")).alias("label")
         ).checkpoint()
+        further = new.select(F.col("v").alias("label"), F.col("label").alias("further"))
+        new = new.join(further, "label").select("v", F.col("further").alias("label")).checkpoint()
         changed = new.join(labels.withColumnRenamed("label", "old"), "v").where(F.col("label") != F.col("old"))
         labels = new
         if changed.isEmpty():

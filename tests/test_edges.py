@@ -8,9 +8,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from sensorlake.functions.parsing import is_complete_json
-from sensorlake.plans.analytics import missing_hours
+from sensorlake.plans.analytics import missing_hours, rank_in_groups
 from sensorlake.plans.operations import decimal_text
-from sensorlake.sources.tables import raw_documents, warehouse_readings
+from sensorlake.plans.staging import reading_versions
+from sensorlake.sources.tables import raw_documents, staged_readings, warehouse_readings
 from sensorlake.streaming import jobs
 
 
@@ -65,3 +66,23 @@ def test_readings_without_a_time_stay_across_batches(spark, landed, tmp_path):
     root = landed([place(50.0), place(51.0)])
     found = jobs.latest_readings(spark, root, str(tmp_path / "out"), 1).collect()
     assert sorted(r.lat for r in found) == [50.0, 51.0]
+
+
+def test_ranks_go_on_across_value_ranges(spark):
+    rows = [(g, float(i * i % 97)) for g in "ab" for i in range(400)] + [("c", float("nan")), ("c", 1.0), ("c", 1.0), ("c", 0.0)]
+    found = rank_in_groups(spark.createDataFrame(rows, "g string, x double"), "g", "x", "place").collect()
+    assert len(found) == len(rows)
+    for r in found:
+        if r.g != "c":
+            assert r.place == 1 + sum(g == r.g and x > r.x for g, x in rows)
+    assert sorted(r.place for r in found if r.g == "c") == [1, 2, 2, 4]
+
+
+def test_runs_with_equal_values_are_one_version(spark, data_dir, tmp_path):
+    row = staged_readings(spark, data_dir).where("ts_local is not null and lat is not null").limit(1).cache()
+    runs = [("a", 1.0), ("b", 1.0), ("c", 2.0), ("d", None), ("e", None), ("f", 1.0)]
+    for tag, value in runs:
+        changed = row.withColumns({"run_tag": F.lit(tag), "pm25_ugm3": F.lit(value).cast("double")})
+        changed.write.mode("append").parquet(str(tmp_path / "staged_readings.parquet"))
+    found = reading_versions(spark, str(tmp_path)).select("first_run", "next_run", "n_runs", "pm25_ugm3").collect()
+    assert sorted(map(tuple, found)) == [("a", "c", 2, 1.0), ("c", "d", 1, 2.0), ("d", "f", 2, None), ("f", None, 1, 1.0)]

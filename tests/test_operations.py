@@ -118,3 +118,11 @@ def test_colocated_groups_dense_cluster(spark):
     df = spark.createDataFrame(rows, "site_id long, lat double, lon double")
     got = {r.site_id: (r.group_id, r.group_size) for r in geo.colocated_groups(df).collect()}
     assert got == _brute_groups(rows, 2.0)
+
+
+def test_colocated_groups_follow_a_long_chain(spark):
+    # Made-up chain of 200 sites about 1.5 km apart, numbered along it, and a site far away.
+    rows = [(i, 40.0 + 0.0135 * i, 30.0) for i in range(1, 201)] + [(500, 0.0, 0.0)]
+    df = spark.createDataFrame(rows, "site_id long, lat double, lon double")
+    got = {r.site_id: (r.group_id, r.group_size) for r in geo.colocated_groups(df).collect()}
+    assert got == {i: (1, 200) for i in range(1, 201)} | {500: (500, 1)}
