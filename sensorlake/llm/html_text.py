@@ -25,8 +25,9 @@ BLOCKS = set(
     "address article aside blockquote body caption center dd details dialog div dl dt fieldset figcaption figure footer "
     "form h1 h2 h3 h4 h5 h6 header hr html legend li main menu nav ol p pre section summary table tbody td tfoot th thead tr ul".split()
 )
-# Elements whose text isn't shown as part of the page.
-HIDDEN = set("button datalist head iframe math noscript object option script select style svg template textarea title".split())
+# Elements whose text isn't shown as part of the page. Those whose end tag can be left out are not
+# among them: any text ends a head, and options stand in a datalist or select.
+HIDDEN = set("button datalist iframe math noscript object script select style svg template textarea title".split())
 # Elements that hold navigation and the like.
 FURNITURE = set("aside dialog footer form menu nav".split())
 # Words in a class, id or role that mark the same.

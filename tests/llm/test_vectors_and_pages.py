@@ -8,7 +8,7 @@ import pytest
 from sensorlake.llm.ann import nearest
 from sensorlake.llm.embedding_dedup import near_duplicate_vectors
 from sensorlake.llm.graph import components
-from sensorlake.llm.html_text import extract_main_text
+from sensorlake.llm.html_text import Page, extract_main_text
 
 KIND = "id long, vector array<double>"
 ODD = [None, [0.0] * 16, [float("nan")] * 16, [None, *[1.0] * 15], [float("inf"), *[1.0] * 15]]
@@ -84,3 +84,18 @@ def test_main_text_of_made_up_pages(spark):
     assert found[4] == "A & B\nOne two three four\nShort."
     assert extract_main_text(pages).columns == ["page_id", "url", "text"]
     assert extract_main_text(pages.limit(0)).count() == 0
+
+
+@pytest.mark.parametrize(
+    "page",
+    [
+        "<html><head><title>T</title><meta charset=utf-8><body><p>One</p><p>Two</p></body></html>",
+        "<head><title>T</title><noscript><img src=x>None</noscript><p>One<p>Two",
+        "<head><title>T</title>One<p>Two",
+        "<p>One</p><select><option>A<option>B</select><p>Two</p>",
+        "<p>One</p><select><optgroup label=x><option>A<optgroup label=y><option>B</select><p>Two</p>",
+        "<p>One</p><datalist id=x><option value=a>A<option value=b>B</datalist><p>Two</p>",
+    ],
+)
+def test_pages_can_leave_out_end_tags(page):
+    assert [x[0] for x in Page(page).blocks] == ["One", "Two"]
