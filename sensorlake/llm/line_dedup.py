@@ -42,7 +42,7 @@ def repeated_lines(
     A line is compared without the ASCII white space around it and with A-Z as a-z. Lines
     of at least ``min_chars`` characters that occur in ``min_docs`` documents or more are
     dropped, but for the first ``keep`` (0 or 1) occurrences in the order of ids and
-    positions. ``doc`` is the row key of id and text; ``dropped`` maps the number of a
+    positions; rows that repeat id and text all keep theirs. ``doc`` is the row key of id and text; ``dropped`` maps the number of a
     group of 63 lines to its bits, without groups that lose nothing.
     """
     docs = docs.select(F.col(id_column).alias("id"), row_key(id_column, text_column).alias("doc"), _hashes(text_column, min_chars).alias("lines"))
@@ -51,9 +51,10 @@ def repeated_lines(
     found = docs.select("id", "doc", F.posexplode("lines").alias("at", "line")).join(common, "line")
     found = found.withColumn("slot", F.pmod("doc", F.lit(SLOTS))).repartitionByRange("line", "slot")
     order = [F.col("id").asc_nulls_last(), "doc", "at"]
-    found = found.withColumn("nth", F.row_number().over(Window.partitionBy("line", "slot").orderBy(*order)))
-    first = found.where("nth = 1").withColumn("nth", F.row_number().over(Window.partitionBy("line").orderBy(*order)))
-    found = first.where(F.col("nth") > keep).union(found.where("nth > 1"))
+    # Repeated rows have the same rank, and all keep a line that one of them has first.
+    found = found.withColumn("nth", F.rank().over(Window.partitionBy("line", "slot").orderBy(*order)))
+    first = found.where("nth = 1").distinct().withColumn("nth", F.row_number().over(Window.partitionBy("line").orderBy(*order)))
+    found = first.where(F.col("nth") > keep).unionByName(found.where("nth > 1"))
     words = found.groupBy("doc", F.expr("at div 63").alias("word")).agg(F.expr("bit_or(shiftleft(1L, at % 63))").alias("bits"))
     return words.groupBy("doc").agg(F.map_from_entries(F.collect_list(F.struct("word", "bits"))).alias("dropped"))
 

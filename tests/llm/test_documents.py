@@ -111,6 +111,17 @@ def test_repeated_lines_equal_brute_force(docs, keep):
     assert found.count() == docs.count()
 
 
+@pytest.mark.parametrize("doc_id", [1, None])
+def test_repeated_rows_keep_the_first_of_their_lines(spark, doc_id):
+    rows = [(doc_id, "one\nTwo\none")] * 12 + [(i, f"two\nown {i}") for i in range(2, 5)]
+    found = drop_repeated_lines(spark.createDataFrame(rows, "doc_id int, text string").repartition(4), min_docs=10, keep=1)
+    left = collections.Counter((r.doc_id, r.text, r.n_dropped) for r in found.collect())
+    first = doc_id is not None
+    want = {(doc_id, "one\nTwo" if first else "one", 1 if first else 2): 12}
+    want |= {(i, f"own {i}" if first or i > 2 else f"two\nown {i}", int(first or i > 2)): 1 for i in range(2, 5)}
+    assert left == want
+
+
 def test_repeated_passages_equal_brute_force(docs, nothing):
     rows = docs.collect()
     starts = collections.Counter(tuple(w[i : i + 35]) for r in rows for w in [words_of(r.text)] for i in range(len(w) - 34))
