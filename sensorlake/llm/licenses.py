@@ -3,16 +3,22 @@
 Texts that differ in case, punctuation, line breaks, copyright lines or equivalent spellings
 have the same digest. Digests of whole documents, and of each of their lines for notices of
 one line, are joined with those of known licences.
+
+The folder ``license_texts`` has the long licences, each file named by its SPDX identifier, with
+``_`` before the name of a variant. The first paragraph of a file is the licence's title.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import re
+from importlib.resources import files
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sensorlake.llm.tables import row_key
 
-# Known texts by their SPDX identifier: whole licences, and notices that refer to one.
+# Known texts by their SPDX identifier: short licences, and notices that refer to one.
 KNOWN = [
     ("MIT", "Released under the MIT License."),
     ("MIT", "Licensed under the MIT License."),
@@ -61,6 +67,18 @@ USE OR PERFORMANCE OF THIS SOFTWARE.""",
     ),
 ]
 
+# Usual titles of licences, besides those in their files.
+TITLES = {
+    "MIT": ["MIT License", "The MIT License", "The MIT License (MIT)", "MIT License (MIT)"],
+    "ISC": ["ISC License", "The ISC License", "ISC License (ISC)", "The ISC License (ISC)"],
+    "BSD-2-Clause": ["The BSD 2-Clause License", "Simplified BSD License", "BSD License"],
+    "BSD-3-Clause": ["The BSD 3-Clause License", "New BSD License", "BSD License"],
+    "CC0-1.0": ["CC0 1.0 Universal"],
+}
+
+# What comes after these words in a licence tells how to apply it, and is often left out.
+END = "END OF TERMS AND CONDITIONS"
+
 # Spellings that mean the same in a licence, after lower-casing and removal of punctuation.
 SPELLINGS = [
     ("licence", "license"),
@@ -98,23 +116,33 @@ def _digest(words: Column) -> Column:
     return F.sha2(words, 256)
 
 
-def scan_licenses(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+def known_licenses(spark: SparkSession) -> DataFrame:
+    """The texts of common licences and notices as ``(license, text)``, with and without a title."""
+    rows = [(name, f"{title}{text}") for name, text in KNOWN for title in ["", *(f"{t}\n" for t in TITLES.get(name, []))]]
+    for file in sorted(files("sensorlake.llm").joinpath("license_texts").iterdir(), key=lambda f: f.name):
+        name = file.name.removesuffix(".txt").split("_")[0]
+        title, text = re.split(r"\n\s*\n", file.read_text("utf-8").strip(), maxsplit=1)
+        terms, end, _ = text.partition(END)
+        rows += [(name, f"{t}\n{x}") for t in ["", title, *TITLES.get(name, [])] for x in {text, terms + end}]
+    return spark.createDataFrame(rows, "license string, text string")
+
+
+def scan_licenses(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", known: DataFrame | None = None) -> DataFrame:
     """The licences in each document: ``(id, whole, notices)``.
 
     ``whole`` is the licence whose text the document is, or NULL; ``notices`` lists the
     lines, counted from 0, that are a known notice: ``[(line, license), ...]``, empty if there
     are none. NULL and empty texts hold none. There is a result for each row; those that
-    repeat id and text are alike.
+    repeat id and text are alike. ``known`` has the texts to look for, as ``(license, text)``;
+    by default, those of ``known_licenses``. Of licences with the same text, the first by name counts.
     """
-    spark = docs.sparkSession
-    known = spark.createDataFrame(KNOWN, "license string, text string")
-    known = known.select("license", _digest(_joined(canonical(F.col("text")))).alias("digest")).dropDuplicates(["digest"])
-    longest = max(len(text) for _, text in KNOWN) * 2
+    known = known_licenses(docs.sparkSession) if known is None else known
+    known = known.select("license", _digest(_joined(canonical(F.col("text")))).alias("digest")).groupBy("digest").agg(F.min("license").alias("license"))
 
     texts = docs.select(row_key(id_column, text_column).alias("doc"), canonical(F.col(text_column)).alias("text"))
     # The whole text comes first, as line -1.
     texts = texts.select("doc", F.posexplode(F.concat(F.array(_joined(F.col("text"))), F.split("text", "\n", -1))).alias("line", "words"))
-    texts = texts.withColumn("line", F.col("line") - 1).where((F.col("words") != "") & (F.length("words") <= longest))
+    texts = texts.withColumn("line", F.col("line") - 1).where(F.col("words") != "")
     texts = texts.withColumn("digest", _digest(F.col("words")))
     found = texts.join(F.broadcast(known), "digest").groupBy("doc").agg(
         F.max(F.when(F.col("line") < 0, F.col("license"))).alias("whole"),

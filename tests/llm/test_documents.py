@@ -7,6 +7,7 @@ import os
 import random
 import re
 import zlib
+from importlib.resources import files
 
 import numpy as np
 import pytest
@@ -204,10 +205,27 @@ def test_licenses_are_found_in_any_spelling(spark, nothing):
     assert found[0] == ("MIT", [])
     assert found[1] == (None, [(1, "MIT")])
     assert found[2] == ("Apache-2.0", [(0, "Apache-2.0")])
-    assert all(found[i] == (None, []) for i in (3, 4, 5, 6))
+    assert found[3] == ("MIT", [])
+    assert all(found[i] == (None, []) for i in (4, 5, 6))
     assert scan_licenses(nothing).count() == 0
 
 
+def test_full_licenses_are_found_with_and_without_title(spark):
+    texts = {f.name: f.read_text("utf-8") for f in files("sensorlake.llm").joinpath("license_texts").iterdir()}
+    docs = [(name.removesuffix(".txt").split("_")[0], text) for name, text in texts.items()]
+    docs += [(name, text.strip().split("\n\n", 1)[1]) for name, text in docs]
+    docs += [("GPL-3.0-only", texts["GPL-3.0-only.txt"].split("How to Apply")[0]), (None, texts["GPL-3.0-only.txt"][:9000])]
+    found = scan_licenses(spark.createDataFrame(docs, "doc_id string, text string")).collect()
+    assert len(found) == len(docs) and {"Apache-2.0", "GPL-2.0-only", "BSD-3-Clause"} <= {r.id for r in found}
+    assert [r for r in found if r.whole != r.id] == []
+
+
+def test_licenses_can_be_given(spark):
+    known = spark.createDataFrame([("House-1", "Use it\nat home."), ("House-2", "Use it at home")], "license string, text string")
+    docs = spark.createDataFrame([(1, "USE IT AT HOME!"), (2, "Licensed under CC0 1.0.")], "doc_id int, text string")
+    assert {r.id: r.whole for r in scan_licenses(docs, known=known).collect()} == {1: "House-1", 2: None}
+
+
 def test_quality_is_right_on_texts_not_learned_from(spark, nothing):
     rng = random.Random(5)
     prose = lambda: " ".join(rng.choice(["the", "of", "river", "stone", "walks", "slowly", "under"]) for _ in range(60)) + "."
