@@ -91,7 +91,10 @@ class Tables:
                 inside = np.diff([spread.cdf(e) for e in edges])
                 numbers = (numbers[:, None] + ((slots & 7) << (3 * i))).ravel()
                 chances = (chances[:, None] * inside).ravel()
-                likely = np.argsort(-chances)[: np.count_nonzero(chances > 1e-6)]
+                # All cuts together lose half of what the target leaves over, at most.
+                likely = np.argsort(-chances)
+                needed = 1 - (1 - target) / 2 * (i + 1) / len(at)
+                likely = likely[: int(np.searchsorted(np.cumsum(chances[likely]), needed)) + 1]
                 numbers, chances = numbers[likely], chances[likely]
             enough = int(np.searchsorted(np.cumsum(chances), target)) + 1
             yield table, numbers[:enough], chances[:enough]
@@ -110,8 +113,10 @@ def _visit(batches: Iterator[pa.RecordBatch], tables: Tables, target: float) ->
             order = np.argsort(-np.concatenate(chances), kind="stable")
             turn = np.searchsorted(GROWTH ** np.arange(32), np.arange(1, len(order) + 1))
             found = [np.repeat(places, [len(b) for b in buckets])[order], np.concatenate(buckets)[order], turn]
-            rows = batch.take(pa.array(np.full(len(order), i)))
-            yield pa.record_batch([*map(pa.array, found), *rows.columns], ["table", "bucket", "round", *rows.schema.names])
+            for at in range(0, len(order), BLOCK):
+                part = [x[at : at + BLOCK] for x in found]
+                rows = batch.take(pa.array(np.full(len(part[0]), i)))
+                yield pa.record_batch([*map(pa.array, part), *rows.columns], ["table", "bucket", "round", *rows.schema.names])
 
 
 def _compare(queries: pa.Table, vectors: pa.Table, k: int) -> pa.Table:

@@ -5,7 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
-from sensorlake.llm.ann import nearest
+from sensorlake.llm.ann import Tables, nearest
 from sensorlake.llm.embedding_dedup import near_duplicate_vectors
 from sensorlake.llm.graph import components
 from sensorlake.llm.html_text import Page, extract_main_text
@@ -46,6 +46,14 @@ def test_most_true_neighbours_are_found(spark, table, vectors):
     assert [(r.query_id, r.vec_id) for r in nearest(few, few).orderBy("query_id").collect()] == [(0, 1), (1, 0)]
 
 
+@pytest.mark.parametrize("functions", [1, 4, 16])
+def test_visited_buckets_reach_the_target(functions):
+    hashes = Tables(16, 2, functions, 1.0, near=0.6)
+    for _, buckets, chances in hashes.probes(np.arange(1.0, 17.0), 0.85):
+        assert chances.sum() >= 0.85
+        assert len(set(buckets.tolist())) == len(buckets)
+
+
 def test_vector_groups_equal_brute_force(table, vectors):
     unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
     near = unit @ unit.T >= 0.9
