@@ -80,6 +80,8 @@ class Words:
         if not plain or not is_normalized("NFC", word) or word != word.lower():
             return self._whole(word)
         letters, rest = plain.groups()
+        if not letters.isalpha():  # digits such as ² and ½ count as word characters, too
+            return self._whole(word)
         return self._part(letters) + self._part(rest) if rest else self._part(letters)
 
     def ids(self, text: str | None) -> bytes:

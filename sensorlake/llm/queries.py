@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sensorlake.llm.ann import nearest
+from sensorlake.llm.bin_packing import pack_whole
 from sensorlake.llm.embedding_dedup import near_duplicate_vectors
 from sensorlake.llm.html_text import extract_main_text
 from sensorlake.llm.licenses import scan_licenses
@@ -96,3 +97,9 @@ def document_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents that share 80 % of their pairs of neighbouring words."""
     found = near_duplicates(read_table(spark, data_dir, "documents"), shingle_words=2, percent=80)
     return found.select(F.col("id").alias("doc_id"), "n_shingles", "component_id", "kept")
+
+
+def whole_documents_packed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents as ids of the word vocabulary, packed into sequences of 2048, cut only if longer."""
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    return pack_whole(read_table(spark, data_dir, "documents"), tokenizer, end_id=0)

@@ -174,6 +174,15 @@ def test_words_have_the_ids_of_the_whole_text(text):
     assert words.ids(text) == np.array(words.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
 
+def test_random_words_of_all_scripts_have_the_ids_of_the_whole_text():
+    from sensorlake.llm.packing import Words
+
+    words, rng = Words(TOKENIZER), random.Random(6)
+    drawn = [c for c in map(chr, range(0x21, 0x3000)) if c.isprintable()]
+    texts = ["m²", "x³", "naïve²", "①②", "½"] + ["".join(rng.choice(rng.choice([drawn, "abcdé²½,."])) for _ in range(rng.randrange(1, 6))) for _ in range(20_000)]
+    assert [t for t in texts if words.ids(t) != words._whole(t)] == []
+
+
 def test_mixture_meets_its_limit_and_keeps_all(spark, nothing):
     sizes = {"big": 900, "mid": 300, "small": 30, None: 60}
     rows = [(i, "w " * 10, s) for s, n in sizes.items() for i in range(n)]

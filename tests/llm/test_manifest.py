@@ -13,6 +13,14 @@ from sensorlake.llm.manifest import folded, leaf, manifest, numbered, proof
 SCHEMA = "id long, kind string, text string, tree string, row int"
 
 
+@pytest.fixture(autouse=True)
+def spread(spark):
+    """Keep small tables in several partitions."""
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    yield
+    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+
+
 def sha(*parts: str) -> str:
     return hashlib.sha256("".join(parts).encode()).hexdigest()
 
