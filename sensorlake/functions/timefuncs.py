@@ -93,6 +93,21 @@ def local_hours_of_day(day_text: Column | str, tz: str = LOCAL_TZ) -> Column:
     return F.when(seconds <= 23 * 3600, F.lit(23)).otherwise(F.lit(24))
 
 
+def elapsed_seconds(before: Column | str, after: Column | str, tz: str = LOCAL_TZ) -> Column:
+    """Seconds from one wall clock to a later one, where the hour that ``tz`` skips in spring
+    takes no time, and the one that it repeats in autumn is one hour."""
+    a, b = _col(before), _col(after)
+    utc = [F.convert_timezone(F.lit(tz), F.lit("UTC"), x) for x in (a, b)]
+    seconds = [F.timestamp_diff("MICROSECOND", x, y) / 1e6 for x, y in ((a, b), utc)]
+    return F.least(*seconds)
+
+
+def exists_locally(wall: Column | str, tz: str = LOCAL_TZ) -> Column:
+    """Whether ``tz`` has this wall clock; in spring, it skips an hour."""
+    utc = F.convert_timezone(F.lit(tz), F.lit("UTC"), _col(wall))
+    return F.convert_timezone(F.lit("UTC"), F.lit(tz), utc) == _col(wall)
+
+
 def day_window(
     day: Column | str, tz: str = LOCAL_TZ, fixed_offset_hours: int | None = None
 ) -> tuple[Column, Column]:

@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 
 from sensorlake.functions.parsing import is_complete_json
 from sensorlake.functions.timefuncs import fixed_window_start
+from sensorlake.operators.responses import response_elements
 from sensorlake.schemas import POLLUTANT_FIELDS, SPAN_END, SPAN_START
+from sensorlake.session import repeated_names_allowed
 from sensorlake.sources.tables import api_responses, sites, stage_runs
 
 DEFAULT_BASE_URL = "https://api.example.invalid/data/2.5/air_pollution/history"
@@ -21,10 +23,12 @@ def api_error_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """API call outcomes per batch day and HTTP status ('timeout' when there was none)."""
     r = api_responses(spark, data_dir)
     status = F.coalesce(F.col("status").cast("string"), F.lit("timeout"))
+    with repeated_names_allowed(spark):
+        r = r.withColumn("complete", is_complete_json("body"))
     return r.groupBy("batch_day", status.alias("status")).agg(
         F.count(F.lit(1)).alias("n_responses"),
         F.countDistinct("site_id").alias("n_sites"),
-        F.count_if(~is_complete_json("body")).alias("n_unreadable"),
+        F.count_if(~F.col("complete")).alias("n_unreadable"),
     )
 
 
@@ -40,9 +44,9 @@ def raw_readiness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each site and batch day has a readable raw document, as the clean stage's
     wait decides: any complete JSON value counts, error objects included."""
     r = api_responses(spark, data_dir)
-    per = r.groupBy("site_id", "batch_day").agg(
-        F.count("body").alias("n_bodies"), F.max(is_complete_json("body").cast("int")).alias("ok")
-    )
+    with repeated_names_allowed(spark):
+        r = r.withColumn("complete", is_complete_json("body"))
+    per = r.groupBy("site_id", "batch_day").agg(F.count("body").alias("n_bodies"), F.max(F.col("complete").cast("int")).alias("ok"))
     ready = F.col("ok") == 1
     return per.select(
         "site_id",
@@ -83,69 +87,11 @@ SELECT site_id, batch_day, run_tag, count(*) AS n_attempts, coalesce(bool_or(sta
 FROM api_responses GROUP BY ALL
 """
 
-_NUMERIC_TYPE = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL.*)$"
-
-
-def _variant_type(v: Column, path: str) -> Column:
-    return F.schema_of_variant(F.variant_get(v, path, "variant"))
-
-
-def with_document_check(responses: DataFrame) -> DataFrame:
-    """Add ``doc`` (the parsed body) and ``problem`` (NULL for a readable air-quality
-    document, else why not)."""
-    v = F.try_parse_json("body")
-    df = responses.withColumn("doc", v)
-    problem = (
-        F.when(F.col("body").isNull(), "null_body")
-        .when(~is_complete_json("body"), "not_json")
-        .when(~F.coalesce(_variant_type(F.col("doc"), "$").startswith("OBJECT"), F.lit(False)), "not_object")
-        .when(~F.coalesce(_variant_type(F.col("doc"), "$.coord").startswith("OBJECT"), F.lit(False)), "no_coord")
-        .when(
-            ~F.coalesce(
-                _variant_type(F.col("doc"), "$.coord.lat").rlike(_NUMERIC_TYPE)
-                & _variant_type(F.col("doc"), "$.coord.lon").rlike(_NUMERIC_TYPE),
-                F.lit(False),
-            ),
-            "bad_coord",
-        )
-        .when(~F.coalesce(_variant_type(F.col("doc"), "$.list").startswith("ARRAY"), F.lit(False)), "no_list")
-    )
-    return df.withColumn("problem", problem)
-
-
 def parse_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly elements of every readable response body, values as written."""
     return response_elements(api_responses(spark, data_dir))
 
 
-def response_elements(responses: DataFrame) -> DataFrame:
-    """Elements of readable bodies; see :func:`response_quarantine` for the others."""
-    checked = with_document_check(responses).where(F.col("problem").isNull())
-    doc = F.col("doc")
-    elements = checked.select(
-        "response_id",
-        F.variant_get(doc, "$.coord.lat", "double").alias("lat"),
-        F.variant_get(doc, "$.coord.lon", "double").alias("lon"),
-        F.explode(F.variant_get(doc, "$.list", "array<variant>")).alias("e"),
-    )
-    e = F.col("e")
-    return elements.select(
-        "response_id",
-        "lat",
-        "lon",
-        F.try_variant_get(e, "$.dt", "bigint").alias("dt"),
-        F.try_variant_get(e, "$.main.aqi", "bigint").alias("aqi"),
-        *[F.try_variant_get(e, f"$.components.{p}", "double").alias(p) for p in POLLUTANT_FIELDS],
-    )
-
-
-def response_quarantine(responses: DataFrame) -> DataFrame:
-    """Responses that are not readable air-quality documents, with the reason."""
-    return with_document_check(responses).where(F.col("problem").isNotNull()).select(
-        "response_id", "site_id", "batch_day", "run_tag", "status", F.col("problem").alias("reason")
-    )
-
-
 PARSE_RESPONSES_SQL = f"""
 WITH ok AS (
   SELECT response_id, body FROM api_responses

@@ -24,9 +24,10 @@ from sensorlake.operators.clean import clean_documents, quarantine
 from sensorlake.operators.conform import conform, repair_time, union_by_name
 from sensorlake.operators.dedup import one_per_key
 from sensorlake.operators.load import LoadResult, load_batch, upsert_batch
+from sensorlake.operators.responses import response_quarantine
 from sensorlake.plans.operations import pending_loads
 from sensorlake.schemas import PROCESSED, RAW_TABLE, READING_COLUMNS
-from sensorlake.session import job_folder
+from sensorlake.session import job_folder, repeated_names_allowed
 from sensorlake.sources import lake, warehouse
 from sensorlake.sources.api import Transport, as_responses, fetch
 from sensorlake.sources.tables import (
@@ -156,9 +157,9 @@ def backfill(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_pending(docs: DataFrame, site_rows: DataFrame, runs: DataFrame, table: str, root: str) -> DataFrame:
     """Clean and load the documents of every batch day that ``runs`` leaves pending.
 
-    Returns what happened to each site and day, with the columns of the run log, as
-    written under ``root``. Added to ``runs``, it keeps the next call from repeating the
-    successful days. ``rows_out`` counts the elements of the pair's documents.
+    Returns what happened to each pending site and day whose documents gave readings, with the
+    columns of the run log, as written under ``root``. Added to ``runs``, it keeps the next call
+    from repeating the successful days. ``rows_out`` counts the elements of the pair's documents.
     """
     spark = docs.sparkSession
     started = dt.datetime.now(dt.timezone.utc)
@@ -166,10 +167,11 @@ def load_pending(docs: DataFrame, site_rows: DataFrame, runs: DataFrame, table:
     docs = docs.join(pending.select("batch_day").distinct(), "batch_day", "left_semi")
     processed = clean(docs, f"{root}/processed", f"{root}/quarantine")
     result = load_batch(spark, prepare(processed), table)
-    pairs = docs.groupBy("site_id", "batch_day").agg(F.sum(F.greatest(F.size("list"), F.lit(0))).alias("n"))
+    usable = docs.where(F.col("coord").isNotNull() & (F.size("list") > 0))
+    pairs = usable.groupBy("site_id", "batch_day").agg(F.sum(F.size("list")).alias("n"))
     decisions = result.decisions.select(F.col("batch_day").cast("date").alias("batch_day"), "accepted")
     tag = F.lit(started.strftime("%Y%m%dT%H%M%S"))
-    log = pairs.join(decisions, "batch_day", "left").join(pending, ["site_id", "batch_day"], "left").select(
+    log = pairs.join(decisions, "batch_day").join(pending, ["site_id", "batch_day"]).select(
         F.xxhash64("site_id", "batch_day", tag).alias("run_id"),
         "site_id",
         "batch_day",
@@ -185,6 +187,20 @@ def load_pending(docs: DataFrame, site_rows: DataFrame, runs: DataFrame, table:
     return spark.read.schema(log.schema).parquet(f"{root}/run_log")
 
 
+def backfill_remaining(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What a backfill leaves to the next one: every site and day still pending, and why.
+
+    A day is ``rejected`` if its readings would break the warehouse's key, and has ``no_readings``
+    if the site's documents gave none."""
+    root = job_folder(spark, "backfill")
+    table = warehouse_copy(spark, data_dir, root)
+    site_rows, runs = sites(spark, data_dir), stage_runs(spark, data_dir)
+    log = load_pending(raw_documents(spark, data_dir), site_rows, runs, table, root)
+    failed = log.where("state = 'failed'").select("site_id", "batch_day", F.lit("rejected").alias("reason"))
+    left = pending_loads(site_rows, runs.unionByName(log)).join(failed, ["site_id", "batch_day"], "left")
+    return left.withColumn("reason", F.coalesce("reason", F.lit("no_readings")))
+
+
 def _staged_day(spark: SparkSession, data_dir: str, day: str) -> DataFrame:
     s = staged_readings(spark, data_dir).where(F.col("batch_day") == day)
     return repair_time(conform(s)).withColumn("batch_day", F.col("batch_day").cast("string"))
@@ -271,9 +287,10 @@ def landed_responses(responses: DataFrame) -> DataFrame:
         & kind("$.coord").startswith("OBJECT")
         & kind("$.list").startswith("ARRAY")
     )
-    return responses.where(F.coalesce(ok, F.lit(False))).withColumn(
-        "n_elements", F.size(F.variant_get(doc, "$.list", "array<variant>"))
-    )
+    with repeated_names_allowed(responses.sparkSession):
+        return responses.where(F.coalesce(ok, F.lit(False))).withColumn(
+            "n_elements", F.size(F.variant_get(doc, "$.list", "array<variant>"))
+        )
 
 
 def ingest(responses: DataFrame, raw_root: str) -> DataFrame:
@@ -318,3 +335,19 @@ def ingest_stage(spark: SparkSession, data_dir: str) -> DataFrame:
     summary = ingest(api_responses(spark, data_dir), f"{root}/raw")
     summary.write.mode("overwrite").parquet(f"{root}/summary")
     return spark.read.parquet(f"{root}/summary")
+
+
+def api_to_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recorded API responses landed, cleaned and loaded into (a copy of) the warehouse.
+
+    Only the answer that landed for a site and day reaches the table. Written next to it are a
+    summary of what landed, the responses and documents set aside with a reason, the processed
+    layer, and for each batch day whether it was loaded."""
+    root = job_folder(spark, "api-to-warehouse")
+    responses = api_responses(spark, data_dir)
+    ingest(responses, f"{root}/raw").write.parquet(f"{root}/summary")
+    response_quarantine(responses).write.parquet(f"{root}/unreadable")
+    processed = clean(lake.read_raw(spark, f"{root}/raw"), f"{root}/processed", f"{root}/quarantine")
+    table = warehouse_copy(spark, data_dir, root)
+    load_batch(spark, prepare(processed), table).decisions.write.parquet(f"{root}/decisions")
+    return warehouse.read_table(spark, table)

@@ -61,16 +61,16 @@ UNION ALL
 SELECT t.* FROM ({TOLERANT_CAST_SQL.replace("FROM drifted_readings", ", exporter FROM drifted_readings")}) t
 """
 
-_WALL_SQL = (
+WALL_SQL = (
     "CASE WHEN regexp_full_match(ts_local_str, '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}') "
     "THEN try_strptime(ts_local_str, '%Y-%m-%d %H:%M:%S') END"
 )
 
 REPAIRED_SQL = f"""
 SELECT batch_day, run_tag, file_path,
-       coalesce(day_local, strftime(coalesce(ts_local, {_WALL_SQL}), '%Y-%m-%d')) AS day_local,
+       coalesce(day_local, strftime(coalesce(ts_local, {WALL_SQL}), '%Y-%m-%d')) AS day_local,
        coalesce(ts_local_str, strftime(ts_local, '%Y-%m-%d %H:%M:%S')) AS ts_local_str,
-       coalesce(ts_local, {_WALL_SQL}) AS ts_local,
+       coalesce(ts_local, {WALL_SQL}) AS ts_local,
        lat, lon, aqi, aqi_category, {", ".join(POLLUTANT_COLUMNS)}
 FROM staged_readings
 """

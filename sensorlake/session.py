@@ -38,6 +38,19 @@ def job_folder(spark: SparkSession, name: str) -> str:
 
 
 @contextmanager
+def setting(spark: SparkSession, key: str, value: str):
+    """Within the block, the session has another value for ``key``."""
+    before = spark.conf.get(key, None)
+    spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, before)
+
+
 def spread_partitioned_writes(spark: SparkSession):
     """Within the block, adaptive execution does not merge shuffle partitions.
 
@@ -46,13 +59,12 @@ def spread_partitioned_writes(spark: SparkSession):
     creating every folder's file in turn. Skewed partitions are still split by the
     ``rebalance`` hint the writers use.
     """
-    key = "spark.sql.adaptive.coalescePartitions.enabled"
-    before = spark.conf.get(key)
-    spark.conf.set(key, "false")
-    try:
-        yield
-    finally:
-        spark.conf.set(key, before)
+    return setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false")
+
+
+def repeated_names_allowed(spark: SparkSession):
+    """Plans made within the block read JSON objects that repeat a name; the last value counts."""
+    return setting(spark, "spark.sql.variant.allowDuplicateKeys", "true")
 
 
 _SHIPPED: set[int] = set()

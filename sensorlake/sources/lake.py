@@ -1,9 +1,8 @@
 """Raw and processed layers of the lake: writers and readers.
 
 * Raw layer: one JSON document per line, one folder per batch day
-  (``batch_day=YYYY-MM-DD``). Rewriting a day replaces only that day's folder.
-* Landing of response bodies: Parquet rows with each body unchanged, its site, run tag and
-  arrival time, one folder per batch day.
+  (``batch_day=YYYY-MM-DD``). Rewriting a day replaces only that day's folder. A document has
+  its fields itself or, if it came from the API, the unchanged body of the response.
 * Processed layer: ZSTD Parquet in ``batch_day=.../run_tag=...`` folders. A rerun with
   the same run tag replaces its folder; a new tag adds one.
 
@@ -18,14 +17,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from sensorlake.schemas import PROCESSED, RAW_TABLE, READING
+from sensorlake.operators.responses import body_documents
+from sensorlake.schemas import PROCESSED, RAW_DOCUMENT, RAW_TABLE, READING
 from sensorlake.session import shared_root, spread_partitioned_writes
 
 # Timestamps keep microseconds and an explicit offset in the JSON text.
 JSON_TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
 RAW_FIELDS = T.StructType([f for f in RAW_TABLE.fields if f.name != "batch_day"])
-RAW_READ_SCHEMA = T.StructType([*RAW_FIELDS.fields, T.StructField("batch_day", T.DateType())])
+RAW_READ_SCHEMA = T.StructType([*RAW_FIELDS.fields, T.StructField("body", T.StringType()), T.StructField("batch_day", T.DateType())])
 
 PROCESSED_READ_SCHEMA = T.StructType(
     [*READING.fields, T.StructField("batch_day", T.DateType()), T.StructField("run_tag", T.StringType())]
@@ -53,6 +53,14 @@ def write_raw(docs: DataFrame, root: str, replace: bool = True) -> None:
         writer.option("timestampFormat", JSON_TIMESTAMP_FORMAT).option("ignoreNullFields", "false").json(root)
 
 
+def raw_rows(files: DataFrame) -> DataFrame:
+    """Rows read from the raw layer with ``RAW_READ_SCHEMA`` as documents: those that landed as
+    the body of an API response are taken out of it."""
+    parts = RAW_DOCUMENT.names
+    named = body_documents(files.withColumnsRenamed({c: f"own_{c}" for c in parts}))
+    return named.select(*(F.coalesce(f"own_{c}", c).alias(c) if c in parts else c for c in RAW_TABLE.names))
+
+
 def read_raw(spark: SparkSession, root: str, days: list[str] | None = None) -> DataFrame:
     """Read the raw layer with the declared nested schema (no inference)."""
     df = (
@@ -62,38 +70,29 @@ def read_raw(spark: SparkSession, root: str, days: list[str] | None = None) -> D
     )
     if days is not None:
         df = df.where(F.col("batch_day").isin([F.lit(d).cast("date") for d in days]))
-    return df.select(*[f.name for f in RAW_TABLE.fields])
+    return raw_rows(df)
 
 
-LANDED = T.StructType(
-    [
-        *(RAW_TABLE[c] for c in ("doc_id", "site_id", "run_tag", "landed_at")),
-        T.StructField("body", T.StringType()),
-        T.StructField("batch_day", T.DateType()),
-    ]
-)
+LANDED = ["doc_id", "site_id", "run_tag", "landed_at", "body"]
 
 
 def land_bodies(landed: DataFrame, root: str) -> None:
-    """Write landed response bodies unchanged (the columns of ``LANDED``), in a few files per
-    batch day. The sites present replace their document of that day; others keep theirs."""
+    """Write landed response bodies (the columns of ``LANDED`` and ``batch_day``) into the raw layer.
+
+    Each is a JSON document in its batch day's folder that holds the unchanged body next to its
+    site, run tag and arrival time. The sites present replace their document of that day;
+    others keep theirs."""
     spark = landed.sparkSession
-    rows = landed.select(*LANDED.names)
+    rows = landed.select(*LANDED, "batch_day")
     if path_exists(spark, root):
         shared_root(spark)
-        before = spark.read.schema(LANDED).parquet(root).join(rows.select("batch_day").distinct(), "batch_day", "left_semi")
+        before = spark.read.schema(RAW_READ_SCHEMA).option("timestampFormat", JSON_TIMESTAMP_FORMAT).json(root)
+        before = before.join(rows.select("batch_day").distinct(), "batch_day", "left_semi")
         kept = before.join(rows.select("site_id", "batch_day"), ["site_id", "batch_day"], "left_anti")
         # The files that hold the kept rows are about to be replaced.
-        rows = rows.unionByName(kept.checkpoint())
+        rows = rows.unionByName(kept.checkpoint(), allowMissingColumns=True)
     with spread_partitioned_writes(spark):
-        _overwrite_partitions(rows, "batch_day").option("compression", "zstd").parquet(root)
-
-
-def read_landed(spark: SparkSession, root: str) -> DataFrame:
-    """Landed bodies as raw documents, read with the declared nested schema."""
-    parts = T.StructType([RAW_TABLE["coord"], RAW_TABLE["list"]])
-    docs = spark.read.schema(LANDED).parquet(root).withColumn("doc", F.from_json("body", parts))
-    return docs.select("*", "doc.*").select(*RAW_TABLE.names)
+        _overwrite_partitions(rows, "batch_day").option("timestampFormat", JSON_TIMESTAMP_FORMAT).json(root)
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
@@ -151,71 +150,6 @@ def read_processed(spark: SparkSession, root: str, days: list[str] | None = None
     return df.select(*[f.name for f in PROCESSED.fields], F.col("_metadata.file_path").alias("file_path"))
 
 
-# Flat run-file layout: processed/{batch_day}/data_{run_tag}.parquet
-FLAT_RUN_FILE = r"/([0-9]{4}-[0-9]{2}-[0-9]{2})/data_([0-9]{8}T[0-9]{6})\.parquet$"
-
-
-def _footer_schemas(spark: SparkSession, root: str, glob: str) -> DataFrame:
-    """(path, schema text) of every Parquet file under ``root``.
-
-    Spark reads the files, from any store it knows; only their footers reach Python.
-    """
-    import pandas as pd
-
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").option("pathGlobFilter", glob).load(root)
-    size = F.hex(F.substring("content", -8, 4))
-    size = F.conv(F.concat(*(F.substring(size, i, 2) for i in (7, 5, 3, 1))), 16, 10).cast("bigint")
-    tail = F.least(size + 8, F.col("length")).cast("int")
-    footer = F.col("content").substr(F.length("content") - tail + 1, tail)
-
-    def footers(batches):
-        import pyarrow as pa
-        import pyarrow.parquet as pq
-
-        for pdf in batches:
-            out = []
-            for data in pdf["footer"]:
-                try:
-                    s = pq.read_schema(pa.BufferReader(b"PAR1" + data))
-                    out.append(",".join(f"{f.name}:{f.type}" for f in s))
-                except (pa.ArrowException, OSError, TypeError) as e:  # reported by the reader
-                    out.append(f"unreadable:{type(e).__name__}")
-            yield pd.DataFrame({"path": pdf["path"], "schema": out})
-
-    return files.select("path", footer.alias("footer")).mapInPandas(footers, "path string, schema string")
-
-
-def read_drifting_run_files(spark: SparkSession, root: str, glob: str = "*.parquet") -> DataFrame:
-    """All run files under ``root`` whatever their column sets and types, as one typed
-    relation: files are grouped by footer schema (one read per distinct schema, not per
-    file), each group is conformed to the warehouse types, and the groups are unioned by
-    name. ``batch_day`` and ``run_tag`` come from the flat layout's paths when the files do
-    not carry them. Files that can't be read as Parquet raise an error that names them."""
-    from sensorlake.operators.conform import conform
-
-    groups = _footer_schemas(spark, root, glob)
-    by_schema = groups.groupBy("schema").agg(F.collect_list("path").alias("paths")).collect()
-    broken = [p for g in by_schema if g.schema.startswith("unreadable:") for p in g.paths]
-    if broken:
-        raise ValueError(f"{len(broken)} run files are not readable as Parquet: {', '.join(sorted(broken)[:10])}")
-    frames = []
-    for g in by_schema:
-        df = spark.read.parquet(*g.paths).withColumn("_path", F.col("_metadata.file_path"))
-        if "batch_day" not in df.columns:
-            df = df.withColumn("batch_day", F.regexp_extract("_path", FLAT_RUN_FILE, 1))
-        if "run_tag" not in df.columns:
-            df = df.withColumn("run_tag", F.regexp_extract("_path", FLAT_RUN_FILE, 2))
-        if "file_path" not in df.columns:
-            df = df.withColumn("file_path", F.col("_path"))
-        frames.append(conform(df, extra=("exporter",)))
-    if not frames:
-        return spark.createDataFrame([], conform(spark.createDataFrame([], "x int"), extra=("exporter",)).schema)
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out
-
-
 # A day in a lake path: 'batch_day=YYYY-MM-DD' folders or the flat '/YYYY-MM-DD/' layout.
 _DAY_IN_PATH = r"(?:batch_day=|/)([0-9]{4}-[0-9]{2}-[0-9]{2})(?:/|$)"
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 from compare import assert_same
 
+from sensorlake.operators.responses import response_quarantine
 from sensorlake.plans import operations as q
 from sensorlake.plans import sites as geo
 
@@ -32,7 +33,7 @@ def test_quarantined_responses_complement_parsed(spark, odd_dir):
     from sensorlake.sources.tables import api_responses
 
     r = api_responses(spark, odd_dir)
-    bad = q.response_quarantine(r)
+    bad = response_quarantine(r)
     parsed_ids = q.response_elements(r).select("response_id").distinct()
     assert bad.join(parsed_ids, "response_id").count() == 0
     reasons = {row.reason for row in bad.select("reason").distinct().collect()}

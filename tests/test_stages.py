@@ -186,8 +186,8 @@ def test_decisions_follow_chains(spark):
     assert got == {"A": (False, "key_conflict"), "B": (False, "key_conflict"), "C": (True, "ok")}
 
 
-def test_read_drifting_run_files(spark, tmp_path):
-    from sensorlake.sources.lake import read_drifting_run_files
+def test_run_files_of_any_types_are_read(spark, tmp_path):
+    from sensorlake.sources.adopted import read_run_files
 
     # Made-up run files in the flat layout: typed, all-text with an extra column, and one
     # lacking columns.
@@ -211,7 +211,7 @@ def test_read_drifting_run_files(spark, tmp_path):
         part = glob.glob(os.path.join(out, "part-*.parquet"))[0]
         os.makedirs(os.path.join(root, "2025-09-05"), exist_ok=True)
         shutil.copy(part, os.path.join(root, "2025-09-05", f"{name}.parquet"))
-    rows = {r.run_tag: r for r in read_drifting_run_files(spark, root).collect()}
+    rows = {r.run_tag: r for r in read_run_files(spark, root).collect()}
     assert set(rows) == {"20250905T050000", "20250906T050000", "20250907T050000"}
     assert all(r.batch_day == "2025-09-05" for r in rows.values())
     assert rows["20250905T050000"].aqi == 2 and rows["20250905T050000"].co_ugm3 == 12.5
@@ -227,7 +227,7 @@ def test_ingest_lands_one_document_per_pair(spark, data_dir):
     root = job_folder_for_test(spark)
     summary = stages.ingest(api_responses(spark, data_dir), root)
     landed = summary.where(F.col("landed_response_id").isNotNull())
-    docs = lake.read_landed(spark, root)
+    docs = lake.read_raw(spark, root)
     assert docs.count() == landed.count()
     assert docs.where(F.col("coord").isNull()).count() == 0
     sizes = {(r.site_id, r.batch_day): r.n for r in docs.select("site_id", "batch_day", F.size("list").alias("n")).collect()}
@@ -253,7 +253,7 @@ def test_a_landing_replaces_only_its_own_pairs(spark):
     assert {r.site_id: (r.n_responses, r.landed_response_id) for r in summary.collect()} == {1: (3, 2), 2: (1, 4)}
     later = [(5, 1, day, "c", at, 1, 200, good % 50), (6, 2, day, "c", at, 1, 200, "{")]
     stages.ingest(spark.createDataFrame(later, kind), root)
-    docs = {r.site_id: (r.doc_id, r.run_tag, r.list[0].dt, r.coord.lat) for r in lake.read_landed(spark, root).collect()}
+    docs = {r.site_id: (r.doc_id, r.run_tag, r.list[0].dt, r.coord.lat) for r in lake.read_raw(spark, root).collect()}
     assert docs == {1: (5, "c", 50, 2.0), 2: (4, "a", 40, 2.0)}
 
 
@@ -276,7 +276,7 @@ def test_api_answers_reach_the_warehouse(spark):
     root = job_folder_for_test(spark)
     landed = stages.ingest_from_api(requests, MadeUpApi(), "20250902T000000", f"{root}/raw", retries=1)
     assert {r.site_id for r in landed.collect() if r.landed_response_id is not None} == {1, 2}
-    rows = stages.clean(lake.read_landed(spark, f"{root}/raw"), f"{root}/processed", f"{root}/quarantine")
+    rows = stages.clean(lake.read_raw(spark, f"{root}/raw"), f"{root}/processed", f"{root}/quarantine")
     warehouse.ensure_table(spark, "from_api", f"{root}/warehouse")
     load_batch(spark, stages.prepare(rows), "from_api")
     found = {(r.day_local, r.ts_local_str, r.lat, r.aqi, r.pm25_ugm3) for r in warehouse.read_table(spark, "from_api").collect()}
@@ -409,10 +409,10 @@ def test_upsert_matches_merge_rule(spark, odd_dir):
     assert normalise(out) == normalise(expected)
 
 
-def test_drifting_reader_reports_unreadable_files(spark, tmp_path):
+def test_run_file_reader_reports_unreadable_files(spark, tmp_path):
     import os
 
-    from sensorlake.sources.lake import _footer_schemas, read_drifting_run_files
+    from sensorlake.sources.adopted import read_run_files
 
     # Made-up folder: one good run file and one truncated file.
     root = tmp_path / "processed"
@@ -423,11 +423,9 @@ def test_drifting_reader_reports_unreadable_files(spark, tmp_path):
     good = [f for f in os.listdir(tmp_path / "good") if f.endswith(".parquet")][0]
     (root / "2025-09-05" / "data_20250905T050000.parquet").write_bytes((tmp_path / "good" / good).read_bytes())
     (root / "2025-09-05" / "data_20250906T050000.parquet").write_bytes(b"PAR1 cut short")
-    kinds = {r.schema.startswith("unreadable:") for r in _footer_schemas(spark, str(root), "*.parquet").collect()}
-    assert kinds == {True, False}
     with pytest.raises(ValueError, match="data_20250906T050000"):
-        read_drifting_run_files(spark, str(root))
-    rows = read_drifting_run_files(spark, str(root), "data_20250905*.parquet").collect()
+        read_run_files(spark, str(root))
+    rows = read_run_files(spark, str(root), "data_20250905*.parquet").collect()
     assert [(r.run_tag, r.lat) for r in rows] == [("20250905T050000", 50.0)]
 
 
