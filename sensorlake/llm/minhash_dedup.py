@@ -81,16 +81,19 @@ def _links(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.Recor
 
 
 def _candidates(live: DataFrame, above: float, upto: float, percent: int) -> DataFrame:
-    """Pairs of a hub, a member whose place lies within the bounds, with later members.
+    """Pairs of a hub with members of other components that are still to be compared with it.
+
+    Hubs are the members whose place lies within the bounds, and for keys with ``few`` members
+    outside their main component all of these.
 
     Bins whose parity differs are at most as many as the shingles that only one of the two
     sets has. Pairs with too many of them can't be similar enough, and are left out.
     """
-    hub = live.where((F.col("place") > above) & (F.col("place") <= upto))
+    hub = live.where(F.when(F.col("few"), ~F.col("main")).otherwise((F.col("place") > above) & (F.col("place") <= upto)))
     hub = hub.select("key", *(F.col(c).alias(f"hub_{c}") for c in ("node", "place", "component", "n_shingles", "odd")))
     differ = " + ".join(f"bit_count(odd[{i}] ^ hub_odd[{i}])" for i in range(PARITY))
     near = f"({differ}) * {100 + percent} <= (n_shingles + hub_n_shingles) * {100 - percent}"
-    pairs = live.join(hub, "key").where(f"place > hub_place and component <> hub_component and {near}")
+    pairs = live.join(hub, "key").where(f"(few or place > hub_place) and component <> hub_component and {near}")
     return pairs.select(F.least("node", "hub_node").alias("a"), F.greatest("node", "hub_node").alias("b")).distinct()
 
 
@@ -120,8 +123,9 @@ def near_duplicates(
     Equal sets are one node from the start. Within a table key, members are compared with
     a hub rather than with each other; members in the hub's component are settled. Later
     rounds take more hubs for the keys that still hold several components, until every
-    pair has been compared or connected. So a key shared by very many documents stays
-    cheap where they are copies, and nothing is left out where they aren't.
+    pair has been compared or connected. If no more members than that lie outside a key's
+    main component, they are its hubs, and the key is done. So a key shared by very many
+    documents stays cheap where they are copies, and nothing is left out where they aren't.
     """
     ship_package(docs.sparkSession)
     texts = docs.select(
@@ -164,8 +168,8 @@ def _linked(texts: DataFrame, nodes: DataFrame, size: int, percent: int) -> Data
     keys = members.groupBy("key").agg(F.count("*").alias("n"), F.min("turn").alias("first")).where("n > 1")
     live = members.join(keys, "key").withColumn("place", (F.col("turn") - F.col("first")) * F.col("n"))
     live = live.join(nodes.select("node", "n_shingles", "odd"), "node")
-    kept = ["key", "node", "n", "place", "n_shingles", "odd", "component"]
-    live = stored(live.withColumn("component", F.col("node")).select(kept))
+    kept = ["key", "node", "n", "place", "n_shingles", "odd", "component", "main", "few"]
+    live = stored(live.withColumns({"component": F.col("node"), "main": F.lit(False), "few": F.lit(False)}).select(kept))
 
     needed = nodes.select("node", "doc").join(live.select("node").distinct(), "node")
     sets = texts.select("doc", "text").join(needed.hint("shuffle_hash"), "doc").select("node", "text")
@@ -180,10 +184,13 @@ def _linked(texts: DataFrame, nodes: DataFrame, size: int, percent: int) -> Data
         if not links.isEmpty():
             found = joined(found, links)
         live = live.drop("component").join(found, "node", "left")
-        live = live.withColumn("component", F.coalesce("component", "node")).where(F.col("n") > upto)
-        open_keys = live.groupBy("key").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x <> y")
-        live = stored(live.join(open_keys.select("key"), "key", "left_semi").select(kept))
+        live = live.withColumn("component", F.coalesce("component", "node")).where(~F.col("few") & (F.col("n") > upto))
         above, upto = upto, max(1, upto) * HUBS
+        sizes = live.groupBy("key", "component").agg(F.count("*").alias("size"))
+        open_keys = sizes.groupBy("key").agg(F.max(F.struct("size", "component")).alias("largest"), F.sum("size").alias("members"))
+        open_keys = open_keys.withColumn("others", F.col("members") - F.col("largest.size")).where("others > 0")
+        live = live.drop("main", "few").join(open_keys, "key")
+        live = stored(live.withColumns({"main": F.col("component") == F.col("largest.component"), "few": F.col("others") <= upto}).select(kept))
     return found
 
 
