@@ -237,6 +237,23 @@ def upsert_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.read_table(spark, table)
 
 
+def restore_warehouse_version(spark: SparkSession, data_dir: str, bad_month: str = "2026-02") -> DataFrame:
+    """Staged readings loaded month by month, and the load of a bad month undone.
+
+    Every load makes a version of (a copy of) the warehouse. The table returns to the one before
+    ``bad_month``; without such a load it stays as it is."""
+    table = warehouse_copy(spark, data_dir, job_folder(spark, "versions"))
+    batch = repair_time(conform(staged_readings(spark, data_dir))).withColumn("batch_day", F.col("batch_day").cast("string"))
+    month = F.left("batch_day", F.lit(7))
+    # One load for each calendar month.
+    for (name,) in batch.select(month).distinct().orderBy(month).collect():
+        load_batch(spark, batch.where(month == name), table, note=name)
+    bad = warehouse.versions(spark, table).where(F.col("note") == bad_month).first()
+    if bad:
+        warehouse.restore(spark, table, bad.version - 1)
+    return warehouse.read_table(spark, table)
+
+
 # --- processed layer maintenance ---------------------------------------------------------------
 
 STAGED_LAYER_COLUMNS = ["batch_day", "run_tag", "file_path", *READING_COLUMNS]

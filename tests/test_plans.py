@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import functions as F
 
 from sensorlake.operators.clean import clean_documents
@@ -9,7 +11,7 @@ from sensorlake.operators.conform import conform, repair_time, union_by_name
 from sensorlake.operators.dedup import one_per_key
 from sensorlake.operators.load import plan_new_partitions
 from sensorlake.plans import stages
-from sensorlake.session import job_folder
+from sensorlake.session import job_folder, setting
 from sensorlake.sources import lake, warehouse
 from sensorlake.sources.tables import drifted_readings, raw_documents, staged_readings
 
@@ -49,5 +51,8 @@ def test_a_day_load_reads_only_the_partitions_it_reaches(spark, data_dir):
     batch = batch.withColumn("batch_day", F.col("batch_day").cast("string"))
     accepted = spark.createDataFrame([("2025-10-27",)], "batch_day string")
     content, _ = plan_new_partitions(batch, warehouse.read_table(spark, table), accepted)
-    filters = [x for x in _plan(content).split("PartitionFilters: [")[1:] if x.startswith(("day_local", "isnotnull(day_local"))]
-    assert filters and all("2025-10-27" in x.split("]")[0] for x in filters)
+    with setting(spark, "spark.sql.maxMetadataStringLength", "100000"):
+        scans = [x for x in re.findall(r"PartitionFilters: \[(.*?)\], PushedFilters", _plan(content), re.DOTALL) if "load#" in x]
+    # The version's own days, and those that the batch reaches.
+    wanted = [set(re.findall(r"\d{4}-\d\d-\d\d", days)) for days in re.findall(r"#\d+ (?:IN|INSET) ([^#]*)", scans[0])]
+    assert scans and {"2025-10-26", "2025-10-27"} in wanted, scans
