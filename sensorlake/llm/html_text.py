@@ -8,6 +8,7 @@ on the blocks of a few labelled example pages, tells main text from the rest.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html.parser import HTMLParser
 
@@ -36,6 +37,10 @@ HINTS = set(
     "login masthead menu modal nav navbar navigation newsletter notice pager pagination popup promo promotion related reply replies "
     "respond search share sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split()
 )
+# Words that make such a name tell of the page or of what it lacks, as in "has-sidebar" or "ad-free".
+ABOUT = set("disabled enabled free has no with without".split())
+# Last words of names that stand for the text itself, as in "search-result-page".
+TEXTUAL = set("area article body content layout page post story text".split())
 EMPTY = set("area base br col embed hr img input link meta param source track wbr".split())
 
 FEATURES = ["words", "links", "words_before", "links_before", "words_after", "links_after", "place", "furniture"]
@@ -43,6 +48,12 @@ FEATURES = ["words", "links", "words_before", "links_before", "words_after", "li
 within an article or main element, -1 outside it, and 0 in pages without one."""
 
 
+def marks_furniture(name: str) -> bool:
+    """Whether a class, id or role is that of navigation and the like."""
+    words = [w for w in re.split(r"[^a-z]+", name.lower()) if w]
+    return not HINTS.isdisjoint(words) and ABOUT.isdisjoint(words) and words[-1] not in TEXTUAL
+
+
 class Page(HTMLParser):
     """Collects the text blocks of one page."""
 
@@ -50,6 +61,7 @@ class Page(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.blocks: list[tuple[str, int, int, bool, bool]] = []
         self.open: list[tuple[str, bool, bool]] = []
+        self.opened: Counter[str] = Counter()
         self.text: list[str] = []
         self.linked = self.link = self.hidden = 0
         self.main = self.furniture = False
@@ -76,10 +88,11 @@ class Page(HTMLParser):
             self.link = 1
         elif tag in BLOCKS and tag not in ("p", "li", "tr", "td", "th", "dd", "dt", "html", "body") or attrs and tag in ("ul", "p", "li", "td", "span"):
             self.open.append((tag, self.main, self.furniture))
-            named = " ".join(v or "" for k, v in attrs if k in ("class", "id", "role")).lower()
+            self.opened[tag] += 1
+            named = " ".join(v or "" for k, v in attrs if k in ("class", "id", "role")).lower().split()
             header = tag == "header" and not self.main
-            self.furniture |= tag in FURNITURE or header or not HINTS.isdisjoint(re.split(r"[^a-z]+", named))
-            self.main |= tag in ("article", "main") or "main" in named.split()
+            self.furniture |= tag in FURNITURE or header or any(map(marks_furniture, named))
+            self.main |= tag in ("article", "main") or "main" in named
 
     def handle_endtag(self, tag: str) -> None:
         if tag in BLOCKS:
@@ -88,9 +101,10 @@ class Page(HTMLParser):
             self.hidden = max(0, self.hidden - 1)
         elif tag == "a":
             self.link = 0
-        elif any(x[0] == tag for x in self.open):
+        elif self.opened[tag]:
             while True:
                 name, self.main, self.furniture = self.open.pop()
+                self.opened[name] -= 1
                 if name == tag:
                     break
 

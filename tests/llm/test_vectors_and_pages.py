@@ -107,3 +107,21 @@ def test_main_text_of_made_up_pages(spark):
 )
 def test_pages_can_leave_out_end_tags(page):
     assert [x[0] for x in Page(page).blocks] == ["One", "Two"]
+
+
+def test_names_that_mention_furniture_keep_their_article(spark):
+    names = [
+        "content has-sidebar", "layout with-nav", "post share-enabled", "article-body no-comments", "ad-free story",
+        "page-with-footer", "search-result-page", "widget-area", "entry-content",
+    ]
+    text = ["River stones lie under slow water, and the path follows them down to the old mill. " * 4] * 3
+    body = "".join(f"<p>{t}</p>" for t in text)
+    nav = "<div class='site-nav'><ul><li><a>Home</a></li></ul></div><div class='post-comments'><p>I like it.</p></div>"
+    pages = [(f"{tag} {n}", f"<{tag} class='{n}'>{body}</{tag}>{nav}") for tag in ("div", "article") for n in names]
+    found = {r.id: r.text for r in extract_main_text(spark.createDataFrame(pages, "id string, html string")).collect()}
+    assert found == {key: "\n".join(t.strip() for t in text) for key, _ in pages}
+
+
+def test_deep_nesting_takes_time_in_proportion():
+    page = Page("<div>" * 30_000 + "<p>Text</p>" + "</div>" * 30_000)
+    assert [x[0] for x in page.blocks] == ["Text"]
