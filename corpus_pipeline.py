@@ -20,10 +20,21 @@ from sensorlake.llm.tables import stored
 from sensorlake.sources.tables import read_table
 
 
+def apart(docs: DataFrame) -> DataFrame:
+    """``doc_id`` and ``text``, with all other columns in ``rest``, where no stage's own columns can clash with them."""
+    rest = [c for c in docs.columns if c not in ("doc_id", "text")]
+    return docs.select("doc_id", "text", F.struct(*rest).alias("rest"))
+
+
+def together(docs: DataFrame, columns: list[str]) -> DataFrame:
+    """The given columns of what ``apart`` has taken apart."""
+    return docs.select(*(c if c in ("doc_id", "text") else F.col("rest")[c].alias(c) for c in columns))
+
+
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Reject documents of low quality. Without any labels, all stay."""
-    scored = quality_scores(spark, docs, sf_dir)
-    return scored.where(F.coalesce(F.col("score") >= QUALITY_LIMIT, F.lit(True))).select(docs.columns)
+    scored = quality_scores(spark, apart(docs), sf_dir)
+    return together(scored.where(F.coalesce(F.col("score") >= QUALITY_LIMIT, F.lit(True))), docs.columns)
 
 
 def drop_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -31,10 +42,11 @@ def drop_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
     Documents of which nothing is left are copies of others and go.
     """
-    found = drop_repeated_lines(docs, min_docs=10, keep=1)
+    found = drop_repeated_lines(apart(docs), min_docs=10, keep=1)
     found = found.where((F.col("n_dropped") == 0) | (F.btrim("text", F.lit(" \t\n\x0b\f\r")) != ""))
-    length = F.when(F.col("n_dropped") > 0, F.char_length("text")).otherwise(F.col("n_chars"))
-    return found.withColumn("n_chars", length.cast("long")).select(docs.columns)
+    length = F.when(F.col("n_dropped") > 0, F.char_length("text")).otherwise(F.col("rest.n_chars"))
+    rest = F.col("rest").withField("n_chars", length.cast("long"))
+    return together(found.withColumn("rest", rest), docs.columns)
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -43,7 +55,10 @@ def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat small sources up to twice and put the documents in the order of the mixture."""
+    """Repeat small sources up to twice and shuffle all sources together at their weights.
+
+    Every stretch of a file then has these weights, so packing may read the files in any order.
+    """
     return mixed_documents(docs, repeats=2.0)
 
 

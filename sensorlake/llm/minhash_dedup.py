@@ -195,8 +195,11 @@ def _linked(texts: DataFrame, nodes: DataFrame, size: int, percent: int) -> Data
 
 
 def drop_near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", **options: int) -> DataFrame:
-    """The documents with one of each group left; see ``near_duplicates``."""
+    """The documents with one of each group left; see ``near_duplicates``.
+
+    Of rows that repeat id and text, the one that sorts first by its columns stays.
+    """
     kept = near_duplicates(docs, id_column, text_column, **options).where("kept").select("doc").distinct()
     rows = docs.select(F.struct(*docs.columns).alias("row"), row_key(id_column, text_column).alias("doc"))
     rows = rows.join(kept.hint("shuffle_hash"), "doc", "left_semi")
-    return rows.groupBy("doc").agg(F.first("row").alias("row")).select("row.*")
+    return rows.groupBy("doc").agg(F.min("row").alias("row")).select("row.*")

@@ -4,6 +4,8 @@ The token share of each source is raised to an exponent between 0 (all sources a
 1 (as they are). The exponent is found by bisection, to meet a target entropy of the weights
 or a limit on how often the smallest source repeats. The weights are then realised as
 permutations of each source, cut into blocks in which every source has its weight.
+Within a block the sources are shuffled together, so that any long enough stretch of the
+mixture has the target weights, wherever it is cut and in whatever order its parts are read.
 """
 
 from __future__ import annotations
@@ -69,6 +71,8 @@ def mix_sources(
     one that holds all of the largest source once; sources with a larger weight than share
     are repeated, each epoch in another order, the last one as far as the budget goes.
     Each block of about ``block_tokens`` holds every source in proportion to its weight.
+    No source repeats more than ``repeats`` times as often as the largest, even where the
+    target ``entropy`` would need that; None sets no such limit.
 
     Documents with a NULL source form a source of their own. A source without any words
     appears once, in the first block. Repeated rows appear each by themselves.
@@ -82,7 +86,9 @@ def mix_sources(
     )
     docs = stored(docs)
     sources = stored(docs.groupBy("group").agg(F.sum("n_tokens").alias("tokens"), F.count("*").alias("n_docs")))
-    power = exponent(sources, entropy, None if entropy is not None else repeats)
+    powers = [exponent(sources, repeats=repeats)] if repeats is not None else []
+    powers += [exponent(sources, entropy)] if entropy is not None else []
+    power = max(powers, default=1.0)
     most = sources.agg(F.max("tokens").alias("t")).first().t or 1
     times = F.when(F.col("tokens") > 0, F.pow(F.col("tokens") / F.lit(most), F.lit(power - 1))).otherwise(1.0)
     sources = stored(sources.withColumn("times", times))
@@ -102,13 +108,17 @@ def mix_sources(
     share = F.when(F.col("tokens") > 0, before / (F.col("tokens") * F.col("times"))).otherwise(0.0)
     rows = rows.join(sums, place).withColumn("share", share).where("epoch = 1 or share < 1")
     block = F.least(F.floor(F.col("share") * blocks), F.lit(blocks - 1))
-    return rows.select("doc", "id", "source", "n_tokens", "epoch", block.alias("block"), "turn")
+    # The turn has dealt the source into blocks; another hash of it shuffles each block.
+    return rows.select("doc", "id", "source", "n_tokens", "epoch", block.alias("block"), F.xxhash64("turn").alias("turn"))
 
 
 def mixed_documents(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", **options) -> DataFrame:
-    """The documents themselves, repeated and ordered as ``mix_sources`` plans it."""
+    """The documents themselves, repeated and ordered as ``mix_sources`` plans it.
+
+    Repeated rows all stand at the first place that the plan gives one of them.
+    """
     plan = mix_sources(docs, id_column, text_column=text_column, **options)
-    plan = plan.select("doc", "epoch", "block", "turn").dropDuplicates(["doc", "epoch"])
+    plan = plan.groupBy("doc", "epoch").agg(F.min(F.struct("block", "turn")).alias("at")).select("doc", "at.*")
     rows = docs.select(F.struct(*docs.columns).alias("row"), row_key(id_column, text_column).alias("doc"))
     rows = rows.join(plan.hint("shuffle_hash"), "doc").repartitionByRange("block", "turn")
     return rows.sortWithinPartitions("block", "turn").select("row.*")

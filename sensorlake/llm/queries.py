@@ -88,8 +88,12 @@ def quality_scores(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The quality of each document, and whether it belongs to the held-out fold."""
+    """The quality of each document, and whether it belongs to the held-out fold.
+
+    Without any labels to learn from, every score is 0.5.
+    """
     docs = quality_scores(spark, read_table(spark, data_dir, "documents").select("doc_id", "text"), data_dir)
+    docs = docs.withColumn("score", F.coalesce("score", F.lit(0.5)))
     return docs.select("doc_id", held_out().alias("held_out"), "score", (F.col("score") >= QUALITY_LIMIT).cast("int").alias("predicted"))
 
 

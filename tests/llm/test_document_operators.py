@@ -194,8 +194,10 @@ def test_mixture_meets_its_limit_and_keeps_all(spark, nothing):
     assert len({(r.source, r.id) for r in found}) == len(rows)
     blocks = collections.Counter(r.block for r in found if r.source == "mid")
     assert max(blocks.values()) - min(blocks.values()) <= 2
-    even = collections.Counter(r.source for r in mix_sources(docs, entropy=9.0).collect())
+    even = collections.Counter(r.source for r in mix_sources(docs, entropy=9.0, repeats=None).collect())
     assert max(even.values()) - min(even.values()) <= 1
+    limited = collections.Counter(r.source for r in mix_sources(docs, entropy=9.0, repeats=3.0).collect())
+    assert limited == times
     assert mixed_documents(docs, repeats=3.0).count() == len(found)
     assert mix_sources(nothing).count() == 0
 
