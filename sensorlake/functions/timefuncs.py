@@ -102,6 +102,15 @@ def elapsed_seconds(before: Column | str, after: Column | str, tz: str = LOCAL_T
     return F.least(*seconds)
 
 
+def steady_seconds(wall: Column | str) -> Column:
+    """A wall clock as seconds on a line on which the hour that European clocks skip in spring
+    (from 03:00 in Kyiv, on the last Sunday of March) takes no time."""
+    w = _col(wall)
+    skipped = F.timestamp_add("HOUR", F.lit(3), F.next_day(F.make_date(F.year(w), F.lit(3), F.lit(24)), "Sun").cast("timestamp_ntz"))
+    seconds = lambda since: F.timestamp_diff("MICROSECOND", since, w) / 1e6
+    return seconds(_epoch_ntz()) - F.greatest(F.least(seconds(skipped), F.lit(3600.0)), F.lit(0.0)) - F.year(w) * 3600
+
+
 def exists_locally(wall: Column | str, tz: str = LOCAL_TZ) -> Column:
     """Whether ``tz`` has this wall clock; in spring, it skips an hour."""
     utc = F.convert_timezone(F.lit(tz), F.lit("UTC"), _col(wall))
