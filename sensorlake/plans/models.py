@@ -12,7 +12,7 @@ from pyspark.ml.classification import DecisionTreeClassifier
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sensorlake.schemas import KEY, POLLUTANT_COLUMNS
@@ -31,11 +31,19 @@ def aqi_classifier(spark: SparkSession, data_dir: str, max_depth: int = 6) -> Da
     """Air-quality index learned from the eight pollutant concentrations (a decision tree,
     which matches how the index is built from per-pollutant thresholds) and predicted
     for the held-out readings."""
-    w = warehouse_readings(spark, data_dir)
-    usable = w.where(F.col("aqi").isNotNull()).dropna(subset=POLLUTANT_COLUMNS)
+    return classified(warehouse_readings(spark, data_dir), max_depth)
+
+
+def classified(readings: DataFrame, max_depth: int = 6) -> DataFrame:
+    """The held-out readings with their index and the one that a tree predicts, learned from the others.
+
+    Readings without an index or with a NULL pollutant take no part. Those with NaN aren't
+    learned from; to be predicted, NaN counts as zero, since only high levels raise the index.
+    """
+    usable = readings.where(" AND ".join(f"{c} IS NOT NULL" for c in ["aqi", *POLLUTANT_COLUMNS]))
     features = VectorAssembler(inputCols=POLLUTANT_COLUMNS, outputCol="features")
-    train = features.transform(usable.where(~_held_out(F.col("day_local"))))
-    test = features.transform(usable.where(_held_out(F.col("day_local"))))
+    train = features.transform(usable.where(~_held_out(F.col("day_local"))).dropna(subset=POLLUTANT_COLUMNS))
+    test = features.transform(usable.where(_held_out(F.col("day_local"))).fillna(0.0, POLLUTANT_COLUMNS))
     model = DecisionTreeClassifier(featuresCol="features", labelCol="aqi", maxDepth=max_depth, maxBins=128, seed=7).fit(train)
     predicted = model.transform(test)
     clipped = F.least(F.lit(5), F.greatest(F.lit(1), F.col("prediction").cast("int")))
@@ -43,11 +51,11 @@ def aqi_classifier(spark: SparkSession, data_dir: str, max_depth: int = 6) -> Da
 
 
 def _shift(df: DataFrame, hours: int, name: str) -> DataFrame:
-    """The pm25 value of the same position exactly ``hours`` earlier, as column ``name``."""
+    """The level known at the same position's reading exactly ``hours`` earlier, as column ``name``."""
     return df.select(
         *POSITION,
         F.timestamp_add("HOUR", F.lit(hours), F.col("ts_local")).alias("ts_local"),
-        F.col("pm25_ugm3").alias(name),
+        F.col("known").alias(name),
     )
 
 
@@ -55,9 +63,21 @@ def pm25_next_hour_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Next-hour fine-particle forecast per position from its own history: a linear model
     on the last two hours and the position's mean level, fitted on readings before the
     forecast period and applied to every reading in it whose previous hour is known."""
-    w = warehouse_readings(spark, data_dir).select(*KEY, "pm25_ugm3").where(F.col("pm25_ugm3").isNotNull())
+    return forecasts(warehouse_readings(spark, data_dir))
+
+
+def forecasts(readings: DataFrame) -> DataFrame:
+    """The actual and the forecast level of every reading from 2026 on that follows another by an hour.
+
+    A reading of NaN is forecast like any other, but says nothing itself: the last level known
+    before it stands in for it, and zero if there was none.
+    """
+    w = readings.select(*KEY, "pm25_ugm3").where(F.col("pm25_ugm3").isNotNull())
+    level = F.when(~F.isnan("pm25_ugm3"), F.col("pm25_ugm3"))
+    w = w.withColumn("known", F.last(level, ignorenulls=True).over(Window.partitionBy(*POSITION).orderBy("ts_local")))
+    w = w.withColumn("known", F.coalesce("known", F.lit(0.0)))
     cutoff = F.lit(FORECAST_FROM).cast("timestamp_ntz")
-    level = w.where(F.col("ts_local") < cutoff).groupBy(*POSITION).agg(F.avg("pm25_ugm3").alias("pos_mean"))
+    level = w.where(F.col("ts_local") < cutoff).groupBy(*POSITION).agg(F.avg(level).alias("pos_mean"))
     rows = (
         w.join(_shift(w, 1, "lag1"), KEY, "inner")
         .join(_shift(w, 2, "lag2"), KEY, "left")
@@ -66,7 +86,7 @@ def pm25_next_hour_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
         .withColumn("pos_mean", F.coalesce("pos_mean", "lag1"))
     )
     features = VectorAssembler(inputCols=["lag1", "lag2", "pos_mean"], outputCol="features")
-    train = features.transform(rows.where(F.col("ts_local") < cutoff))
+    train = features.transform(rows.where((F.col("ts_local") < cutoff) & ~F.isnan("pm25_ugm3")))
     model = LinearRegression(featuresCol="features", labelCol="pm25_ugm3", loss="huber", regParam=0.0, maxIter=50).fit(train)
     targets = features.transform(rows.where(F.col("ts_local") >= cutoff))
     out = model.transform(targets)

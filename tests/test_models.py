@@ -65,3 +65,14 @@ def test_spikes_are_anomalies_and_ordinary_hours_are_not(spark):
 def test_few_readings_are_anomalies(spark, data_dir):
     share = models.reading_anomalies(spark, data_dir).agg(F.avg(F.col("anomaly").cast("int"))).first()[0]
     assert share < 0.05
+
+
+def test_nan_neither_stops_nor_shortens_the_learned_views(spark, data_dir):
+    w = warehouse_readings(spark, data_dir)
+    some = F.pmod(F.hour("ts_local") + F.dayofmonth("ts_local"), F.lit(10)) == 0
+    odd = w.withColumns({c: F.when(some & F.col(c).isNotNull(), F.lit(float("nan"))).otherwise(F.col(c)) for c in ("pm25_ugm3", "o3_ugm3")})
+    for view in (models.forecasts, models.classified):
+        found = view(odd)
+        column = found.columns[-1]
+        assert found.count() == view(w).count() > 0
+        assert found.where(F.col(column).isNull() | F.isnan(column)).isEmpty()
