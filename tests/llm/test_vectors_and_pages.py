@@ -46,6 +46,19 @@ def test_most_true_neighbours_are_found(spark, table, vectors):
     assert [(r.query_id, r.vec_id) for r in nearest(few, few).orderBy("query_id").collect()] == [(0, 1), (1, 0)]
 
 
+def test_single_vectors_beside_groups_find_their_neighbours(spark):
+    random = np.random.default_rng(3)
+    x = random.normal(size=(4000, 32))
+    x[:2000] = x[:40].repeat(50, 0) + 0.01 * random.normal(size=(2000, 32))
+    x = (x / np.linalg.norm(x, axis=1, keepdims=True))[random.permutation(4000)]
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], KIND)
+    found = {(r.query_id, r.vec_id) for r in nearest(table, table.where("id % 20 = 0"), bucket=256).collect()}
+    scores = x[::20] @ x.T
+    scores[np.arange(200), np.arange(0, 4000, 20)] = -np.inf
+    true = np.argsort(-scores, axis=1)[:, :20]
+    assert sum((20 * q, int(i)) in found for q, own in enumerate(true) for i in own) >= 0.95 * 4000
+
+
 @pytest.mark.parametrize("functions", [1, 4, 16])
 def test_visited_buckets_reach_the_target(functions):
     hashes = Tables(16, 2, functions, 1.0, near=0.6)
