@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from sensorlake.functions.parsing import text_to_double, text_to_int_rounded, text_to_local_timestamp
 from sensorlake.operators.conform import conform, repair_time, union_by_name
-from sensorlake.operators.dedup import one_per_key
+from sensorlake.operators.dedup import in_small_sorts, one_per_key
 from sensorlake.schemas import KEY, POLLUTANT_COLUMNS, READING_COLUMNS, RUN_COLUMNS, SPAN_END, SPAN_START
 from sensorlake.sources.tables import drifted_readings, sites, staged_readings, warehouse_readings
 
@@ -111,7 +111,7 @@ def repaired_staged(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def staged_one_per_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """One repaired staged reading per warehouse key, any survivor (deterministic)."""
-    return one_per_key(_repaired_int(spark, data_dir))
+    return one_per_key(in_small_sorts(_repaired_int(spark, data_dir)))
 
 
 def staged_latest_run_per_key(spark: SparkSession, data_dir: str) -> DataFrame:

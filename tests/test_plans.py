@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from sensorlake.operators.clean import clean_documents
 from sensorlake.operators.conform import conform, repair_time, union_by_name
-from sensorlake.operators.dedup import one_per_key
+from sensorlake.operators.dedup import in_small_sorts, one_per_key
 from sensorlake.operators.load import plan_new_partitions
 from sensorlake.plans import stages
 from sensorlake.session import job_folder, setting
@@ -30,6 +30,14 @@ def test_clean_and_prepare_run_without_python(spark, data_dir):
         assert not any(node in plan for node in PYTHON_NODES), plan
 
 
+def test_deduplication_sorts_few_rows_in_a_task(spark):
+    rows = spark.range(4000).withColumn("value", F.col("id").cast("string"))
+    dealt = in_small_sorts(rows, ["id"], most=100)
+    sizes = dealt.groupBy(F.spark_partition_id()).count().agg(F.count("*"), F.max("count")).first()
+    assert sizes[0] == 40 and sizes[1] < 200
+    assert _plan(one_per_key(dealt, ["id"])).count("Exchange") == 1
+
+
 def test_clean_reads_only_needed_nested_fields(spark, data_dir):
     plan = _plan(clean_documents(raw_documents(spark, data_dir), keep=("batch_day",)))
     assert "run_tag" not in plan.split("ReadSchema")[1].split("\n")[0]
