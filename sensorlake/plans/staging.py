@@ -116,7 +116,7 @@ def staged_one_per_key(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def staged_latest_run_per_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """One repaired staged reading per key, taken from the key's most recent run."""
-    return one_per_key(_repaired_int(spark, data_dir), prefer_greatest=["run_tag"])
+    return one_per_key(in_small_sorts(_repaired_int(spark, data_dir)), prefer_greatest=["run_tag"])
 
 
 # --- checks before a load ----------------------------------------------------------------
@@ -544,7 +544,7 @@ WHERE enabled AND (lat, lon) NOT IN (
 def warehouse_reload_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Warehouse keys whose stored values differ from the latest processed run of that
     key (NULLs equal), with the run that would correct them: the days to reload."""
-    latest = one_per_key(_repaired_int(spark, data_dir), prefer_greatest=["run_tag"]).where(
+    latest = one_per_key(in_small_sorts(_repaired_int(spark, data_dir)), prefer_greatest=["run_tag"]).where(
         F.col("ts_local").isNotNull() & F.col("lat").isNotNull() & F.col("lon").isNotNull()
     )
     w = warehouse_readings(spark, data_dir).select(*KEY, "day_local", *[F.col(c).alias(f"w_{c}") for c in _VALUES])
