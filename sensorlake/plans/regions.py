@@ -62,11 +62,9 @@ def smog_events(readings: DataFrame, min_aqi: int = 4, reach_km: float = 50.0) -
     other = lambda df, *more: df.select("cell", "day", *(F.col(c).alias(f"b_{c}") for c in ("node", "since", "until", *more)))
     next_day = runs.withColumn("day", F.col("day") + 1)
     links = next_day.join(other(runs), ["cell", "day"]).where(meets).select(F.col("node").alias("a"), F.col("b_node").alias("b"))
-    steps = F.sequence(F.lit(-2), F.lit(2))
-    around = F.transform(steps, lambda x: F.transform(steps, lambda y: F.transform(steps, lambda z: F.array(
-        F.col("cell")[0] + x, F.col("cell")[1] + y, F.col("cell")[2] + z))))
     # Each pair is found from the side of one cell, on the same day or an adjacent one.
-    probes = spells.withColumn("near", F.explode(F.flatten(F.flatten(around)))).where("near > cell").drop("cell").withColumnRenamed("near", "cell")
+    facing = facing_cells(spells.select("cell", *POSITION).distinct(), reach_km)
+    probes = spells.drop("cell").join(facing, POSITION)
     days = F.array(F.lit(0), F.when(F.col("since") - F.col("day") * DAY <= HOUR, -1), F.when((F.col("day") + 1) * DAY - F.col("until") <= HOUR, 1))
     probes = probes.withColumn("shift", F.explode(F.array_compact(days))).withColumn("day", F.col("day") + F.col("shift"))
     near = haversine_km(F.col("lat"), F.col("lon"), F.col("b_lat"), F.col("b_lon")) <= reach_km
@@ -79,6 +77,20 @@ def smog_events(readings: DataFrame, min_aqi: int = 4, reach_km: float = 50.0) -
     return events.select("event.*", "end_ts", "n_readings", "n_positions", F.col("worst_aqi").cast("int").alias("worst_aqi"))
 
 
+def facing_cells(places: DataFrame, reach_km: float) -> DataFrame:
+    """For each position, the ``cell`` of every position within reach, of the cells greater than its own.
+
+    This is the same on all days. Most cells around a position are empty or hold nothing within
+    reach, so spells that go only to these cells are copied far less often."""
+    steps = F.sequence(F.lit(-2), F.lit(2))
+    around = F.transform(steps, lambda x: F.transform(steps, lambda y: F.transform(steps, lambda z: F.array(
+        F.col("cell")[0] + x, F.col("cell")[1] + y, F.col("cell")[2] + z))))
+    probes = places.withColumn("near", F.explode(F.flatten(F.flatten(around)))).where("near > cell").drop("cell").withColumnRenamed("near", "cell")
+    near = haversine_km(F.col("lat"), F.col("lon"), F.col("b_lat"), F.col("b_lon")) <= reach_km
+    others = places.select("cell", *(F.col(c).alias(f"b_{c}") for c in POSITION))
+    return probes.join(others, "cell").where(near).select(*POSITION, "cell").distinct()
+
+
 def pollution_map(spark: SparkSession, data_dir: str) -> DataFrame:
     """The level of fine particles between the positions of the warehouse, for each day."""
     return interpolated_map(warehouse_readings(spark, data_dir))

@@ -78,6 +78,13 @@ def test_events_of_dense_positions_equal_brute_force(spark, seed):
     assert len(found) > 5
 
 
+def test_positions_face_only_cells_with_others_in_reach(spark):
+    cells = {(50.0, 30.0): [0, 0, 0], (50.1, 30.1): [0, 1, 0], (50.2, 30.0): [1, 1, 0], (52.0, 30.0): [1, 0, 0]}
+    places = spark.createDataFrame([(c, *p) for p, c in cells.items()], "cell array<long>, lat double, lon double")
+    found = sorted((r.lat, r.lon, r.cell) for r in regions.facing_cells(places, 50.0).collect())
+    assert found == sorted((*p, c) for p in cells for q, c in cells.items() if c > cells[p] and km(p, q) <= 50)
+
+
 def test_components_of_chains_and_stars(spark):
     rng, size = random.Random(5), 300
     names = rng.sample(range(10_000), 2 * size)
