@@ -469,3 +469,18 @@ def test_backfill_log_settles_the_loaded_days(spark, data_dir):
     assert before.intersect(done).count() > 0
     assert after.intersect(done).count() == 0
     assert set(before.subtract(done).collect()) == set(after.collect())
+
+
+def test_load_batch_of_a_new_layer_is_in_few_files(spark, data_dir):
+    from sensorlake.session import job_folder
+
+    root = job_folder(spark, "clean-batch")
+    docs = raw_documents(spark, data_dir).where(F.col("batch_day") < F.lit("2025-10-01").cast("date"))
+    later = raw_documents(spark, data_dir).where(F.col("batch_day") == F.lit("2025-10-27").cast("date"))
+    rows = lambda df: sorted(map(repr, df.select("batch_day", "run_tag", *READING_COLUMNS).collect()))
+    batch = stages.clean_batch(docs, f"{root}/processed", f"{root}/quarantine")
+    assert rows(batch) == rows(stages.prepare(stages.clean_documents(docs)))
+    assert len(batch.inputFiles()) < docs.select("batch_day", "run_tag").distinct().count()
+    # Earlier runs of the layer belong to the batch as well.
+    both = stages.clean_batch(later, f"{root}/processed", f"{root}/quarantine")
+    assert rows(both) == rows(stages.prepare(stages.clean_documents(docs.unionByName(later))))
