@@ -484,3 +484,24 @@ def test_load_batch_of_a_new_layer_is_in_few_files(spark, data_dir):
     # Earlier runs of the layer belong to the batch as well.
     both = stages.clean_batch(later, f"{root}/processed", f"{root}/quarantine")
     assert rows(both) == rows(stages.prepare(stages.clean_documents(docs.unionByName(later))))
+
+
+def test_cleaned_rows_are_stored_once_for_a_load(spark, tmp_path):
+    from pathlib import Path
+
+    from sensorlake.schemas import RAW_DOCUMENT, READING
+    from sensorlake.session import shared_root
+
+    spark.range(3).selectExpr(
+        "id as doc_id", "id as site_id", "date'2025-09-01' as batch_day", "concat('run', id) as run_tag", "timestamp'2025-09-02' as landed_at",
+        "named_struct('lon', 30D, 'lat', 50D + id) as coord",
+        "from_json('[{\"dt\": 1756717200, \"main\": {\"aqi\": 2}}]', '" + RAW_DOCUMENT["list"].dataType.simpleString() + "') as list",
+    ).write.parquet(f"{tmp_path}/raw_documents.parquet")
+    before = spark.range(1).selectExpr("'2025-08-01' as day_local", "timestamp_ntz'2025-08-01 05:00:00' as ts_local", "1D as lat", "2D as lon")
+    kept = before.select(*(F.col(f.name) if f.name in before.columns else F.lit(None).cast(f.dataType).alias(f.name) for f in READING.fields))
+    kept.write.parquet(f"{tmp_path}/warehouse_readings.parquet")
+    copies = lambda: set(Path(shared_root(spark).removeprefix("file:")).glob("load-*/batch"))
+    earlier = copies()
+    loaded = stages.end_to_end(spark, str(tmp_path)).select("day_local", "lat").collect()
+    assert sorted(map(tuple, loaded)) == [("2025-08-01", 1.0), ("2025-09-01", 50.0), ("2025-09-01", 51.0), ("2025-09-01", 52.0)]
+    assert copies() == earlier
